@@ -1,0 +1,22 @@
+"""Joins against small reference tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest reference relation, in rows, that is broadcast to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with a reference relation, broadcasting it only if it is small.
+
+    The row count of ``small`` is measured first (one job over the small side
+    only). Within the limit it is broadcast, so ``big`` is joined map-side with no
+    shuffle; beyond it the join is left to the planner, which shuffles both sides.
+    """
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
