@@ -1,0 +1,74 @@
+"""A durable score table kept current by keyed merges.
+
+Each merge writes a new numbered version of the whole table; readers take the
+highest version. A merge never reads and writes the same files, so a failed
+merge leaves the previous version intact, and merging the same rows again
+produces an identical version.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vigil.operators.activity import DAILY_KEYS
+from vigil.operators.scoring import SCORE_COLUMNS
+
+
+def _versions(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def current_version(spark: SparkSession, path: str) -> int | None:
+    v = _versions(spark, path)
+    if v is None:
+        return None
+    return v.agg(F.max("version")).first()[0]
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    v = _versions(spark, path)
+    if v is None:
+        raise FileNotFoundError(f"no score table at {path}")
+    return v.where(F.col("version") == v.agg(F.max("version")).scalar()).select(*SCORE_COLUMNS)
+
+
+def _write_version(rows: DataFrame, path: str, version: int) -> None:
+    rows.select(*SCORE_COLUMNS).write.mode("overwrite").parquet(f"{path}/version={version}")
+
+
+def create_store(spark: SparkSession, scores: DataFrame, path: str) -> DataFrame:
+    """Create the table from a full batch run if it does not exist yet."""
+    if current_version(spark, path) is None:
+        _write_version(scores, path, 0)
+    return read_store(spark, path)
+
+
+def _key_match(left: DataFrame, right: DataFrame):
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in DAILY_KEYS])
+
+
+def merge_scores(spark: SparkSession, path: str, updates: DataFrame,
+                 replace_users: DataFrame | None = None) -> DataFrame:
+    """Merge ``updates`` by the daily key into a new version.
+
+    A stored row whose key appears in ``updates`` is replaced and new keys are
+    inserted. With ``replace_users`` (a relation with a user_id column), every
+    stored row of those users is dropped first, so rows a repair no longer
+    produces disappear. Keys compare null-safely.
+    """
+    version = current_version(spark, path)
+    stored = read_store(spark, path)
+    if replace_users is not None:
+        stored = stored.join(replace_users.select("user_id").distinct(), "user_id", "left_anti")
+    up = updates.select(*SCORE_COLUMNS)
+    kept = stored.alias("s").join(up.select(*DAILY_KEYS).alias("u"), _key_match(stored.alias("s"), up.alias("u")),
+                                  "left_anti")
+    _write_version(kept.select(*SCORE_COLUMNS).unionByName(up), path, version + 1)
+    return read_store(spark, path)

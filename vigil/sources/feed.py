@@ -40,60 +40,57 @@ def _unquote(field: Column) -> Column:
     return F.when(F.startswith(field, F.lit('"')), inner).otherwise(field)
 
 
-def _typed(raw: Column, dtype) -> tuple[Column, Column]:
-    """(parsed value, ok flag) of one non-null raw field for a column type."""
-    name = dtype.simpleString()
-    if name in ("bigint", "int"):
-        pattern = _INT
-    elif name == "date":
-        pattern = _DATE
-    elif name == "timestamp_ntz":
-        pattern = _TS
-    else:
-        return raw, F.lit(True)
-    parsed = F.when(raw.rlike(pattern), raw.try_cast(dtype))
-    return parsed, parsed.isNotNull()
+_PATTERNS = {"bigint": _INT, "int": _INT, "date": _DATE, "timestamp_ntz": _TS}
+
+
+def _field_kind(name: str, dtype) -> str:
+    if name in ("log_id", "user_id"):
+        return name
+    return dtype.simpleString() if dtype.simpleString() in _PATTERNS else "text"
+
+
+_KINDS = [_field_kind(n, t) for n, t in ACCESS_LOG_FIELDS]
+
+
+def _field_ok(t: Column, kind: Column) -> Column:
+    """Whether one unquoted field satisfies the rule of its kind."""
+    def typed(pattern: str, dtype: str) -> Column:
+        return t.rlike(pattern) & t.try_cast(dtype).isNotNull()
+    return (F.when(kind == "text", F.lit(True))
+            .when(kind == "user_id", t != "")
+            .when(kind == "log_id", typed(_INT, "bigint"))
+            .otherwise((t == "") | F.when(kind == "bigint", typed(_INT, "bigint"))
+                       .when(kind == "int", typed(_INT, "int"))
+                       .when(kind == "date", typed(_DATE, "date"))
+                       .otherwise(typed(_TS, "timestamp_ntz"))))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Every feed line with its parse: the 17 typed fields and ``reason`` (null when valid).
 
     Keeps feed_id, received_at, collector and line. ``reason`` is the first rule a
-    line breaks: ``header``, ``field_count`` or ``bad_value``.
+    line breaks: ``header``, ``field_count`` or ``bad_value``. Field checks run as
+    one higher-order expression over the array of fields, so the validity test
+    stays small wherever the optimizer moves it.
     """
+    keep = ["feed_id", "received_at", "collector", "line"]
     line = F.col("line")
     shaped = line.rlike(_LINE_17)
-    raw = F.when(shaped, F.regexp_extract_all(line, F.lit(_EACH_FIELD), 1))
-    df = feed.select("feed_id", "received_at", "collector", "line", shaped.alias("_shaped"), raw.alias("_raw"))
-    fields = {}
-    oks = []
-    for i, (name, dtype) in enumerate(ACCESS_LOG_FIELDS):
-        text = _unquote(F.col("_raw")[i])
-        present = F.when(text != "", text)
-        if name == "log_id":
-            value, ok = _typed(text, dtype)
-        elif name == "user_id":
-            value, ok = present, present.isNotNull()
-        else:
-            value, ok = _typed(present, dtype)
-            ok = present.isNull() | ok
-        fields[name] = value
-        oks.append(ok)
-    typed = df.select("feed_id", "received_at", "collector", "line", "_shaped",
-                      *[v.alias(n) for n, v in fields.items()],
-                      _all(oks).alias("_typed_ok"))
-    reason = (F.when(F.col("line") == HEADER_LINE, F.lit("header"))
+    texts = F.transform(F.regexp_extract_all(line, F.lit(_EACH_FIELD), 1), _unquote)
+    split = feed.select(*keep, shaped.alias("_shaped"), F.when(shaped, texts).alias("_texts"))
+    kinds = F.array(*[F.lit(k) for k in _KINDS])
+    ok = F.forall(F.zip_with(F.col("_texts"), kinds, _field_ok), lambda b: b)
+    reason = (F.when(line == HEADER_LINE, F.lit("header"))
               .when(~F.col("_shaped"), F.lit("field_count"))
-              .when(~F.coalesce(F.col("_typed_ok"), F.lit(False)), F.lit("bad_value")))
-    return typed.withColumn("reason", reason).drop("_shaped", "_typed_ok")
-
-
-def _all(flags: list[Column]) -> Column:
-    out = None
-    for f in flags:
-        f = F.coalesce(f, F.lit(False))
-        out = f if out is None else (out & f)
-    return out
+              .when(~ok, F.lit("bad_value")))
+    checked = split.select(*keep, "_texts", reason.alias("reason"))
+    values = []
+    for i, (name, dtype) in enumerate(ACCESS_LOG_FIELDS):
+        t = F.get(F.col("_texts"), i)
+        pattern = _PATTERNS.get(dtype.simpleString())
+        value = F.when(t != "", t) if pattern is None else F.when(t.rlike(pattern), t.try_cast(dtype))
+        values.append(F.when(F.col("reason").isNull(), value).alias(name))
+    return checked.select(*keep, *values, "reason")
 
 
 def valid_lines(feed: DataFrame) -> DataFrame:
