@@ -5,7 +5,7 @@ SELECT
     count(*)::BIGINT AS daily_events,
     sum(is_off_hours)::BIGINT AS off_hours_events,
     CASE WHEN count(hour_of_day) > 0 THEN
-        (((200 * sum(hour_of_day) + count(hour_of_day)) // (2 * count(hour_of_day)))::DECIMAL(18, 0)
+        (((200 * sum(hour_of_day)::BIGINT + count(hour_of_day)) // (2 * count(hour_of_day)))::DECIMAL(18, 0)
             * 0.01::DECIMAL(3, 2))::DECIMAL(4, 2)
     END AS avg_login_hour,
     count(*) FILTER (WHERE action_type = 'DOWNLOAD')::BIGINT AS downloads,
