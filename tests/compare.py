@@ -22,7 +22,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if x is None else (1, str(x) if not isinstance(x, float) else f"{x:.9g}") for x in row)
+    return tuple((0, "") if x is None else (1, repr(x)) for x in row)
 
 
 def rows_equal(a, b, rel=1e-9):

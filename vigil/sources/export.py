@@ -20,10 +20,12 @@ def export_frame(scores: DataFrame) -> DataFrame:
 def write_export_csv(export: DataFrame, path: str) -> None:
     """Write the export as CSV files with a header line, replacing an earlier export at ``path``."""
     (export.write.mode("overwrite").option("header", True).option("nullValue", NULL_TOKEN)
-     .option("emptyValue", '""').csv(path))
+     .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back with its declared column types."""
     return (spark.read.schema(EXPORT_DDL).option("header", True).option("nullValue", NULL_TOKEN)
-            .option("emptyValue", "").csv(path))
+            .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))
