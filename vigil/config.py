@@ -30,7 +30,7 @@ SIGNAL_NAMES = ("access_spike", "off_hours", "exfil", "time_shift", "multi_locat
 class ScoringConfig:
     """Parameters of the baseline, the six signals, the composite and the tiers.
 
-    The defaults are the published model: a 14-row trailing baseline, ratio gates
+    The defaults are the standard model: a 14-row trailing baseline, ratio gates
     of 0.2 and 0.3 with fallback slopes 0.8 and 0.6, signals capped at 5, weights
     20/25/30/15/5/5 over signal maxima 5/5/5/5/1.5/2 and tier cut-offs 70/40/20.
     """

@@ -12,36 +12,39 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.config import ScoringConfig
 from vigil.functions.exact import big, half_up, idiv, isqrt_small, lit_int
 
 
-def zscore_hundredths(x: Column, n: Column, s: Column, q: Column, cap: int, two_sided: bool) -> Column:
-    """round(min(z, cap), 2) in hundredths, z = (x - mean) / sample stddev.
+def with_zscore_hundredths(df: DataFrame, out: str, x: Column, n: Column, s: Column, q: Column,
+                           cap: int, two_sided: bool) -> DataFrame:
+    """Add column ``out``: round(min(z, cap), 2) in hundredths, z = (x - mean) / sample stddev.
 
     One-sided: z <= 0 gives 0. The signal is 0 when the deviation is null or 0;
     otherwise a null ``x`` gives the cap. With d = n x - S, z**2 = d**2 (n-1) / (n D),
     so 100 z rounded is floor((sqrt(40000 d**2 (n-1) / (n D)) + 1) / 2). The quotient
-    is capped before dividing; decimal(38,0) keeps the products exact.
+    is capped before dividing; decimal(38,0) keeps the products exact. The parts are
+    separate columns so that each is evaluated once.
     """
+    d_col, dev_col, num_col, den_col = (f"{out}__d", f"{out}__dev", f"{out}__num", f"{out}__den")
     nb, sb, qb = big(n), big(s), big(q)
-    d = nb * big(x) - sb
-    dev = nb * qb - sb * sb
-    open_gate = (n >= 2) & (dev > 0)
+    df = df.withColumns({d_col: nb * big(x) - sb, dev_col: nb * qb - sb * sb})
+    d, dev = F.col(d_col), F.col(dev_col)
     mag = F.abs(d) if two_sided else d
-    num = F.lit(40000).cast("decimal(38,0)") * mag * mag * (nb - 1)
-    den = nb * dev
+    df = df.withColumns({num_col: F.lit(40000).cast("decimal(38,0)") * mag * mag * (nb - 1), den_col: nb * dev})
+    num, den = F.col(num_col), F.col(den_col)
     cap_m = (200 * cap) ** 2
     safe_den = F.when(den > 0, den).otherwise(F.lit(1).cast("decimal(38,0)"))
     m = F.when(num >= den * cap_m, lit_int(cap_m)).otherwise(idiv(num, safe_den))
     z = idiv(isqrt_small(m) + 1, lit_int(2))
+    open_gate = (n >= 2) & (dev > 0)
     expr = F.when(~open_gate | open_gate.isNull(), lit_int(0)).when(x.isNull(), lit_int(100 * cap))
     if not two_sided:
         expr = expr.when(d <= 0, lit_int(0))
-    return expr.otherwise(z)
+    return df.withColumn(out, expr.otherwise(z)).drop(d_col, dev_col, num_col, den_col)
 
 
 def _scaled(x: Column, factor: Fraction) -> Column:

@@ -89,7 +89,7 @@ def _stddev(s: str, q: str, n: str, scale: int = 1) -> Column:
 
 
 def baseline_columns() -> dict[str, Column]:
-    """The six published baselines from the frame statistics, as doubles."""
+    """The six output baselines from the frame statistics, as doubles."""
     return {
         "baseline_avg_events": _mean("_w_se", "_w_n"),
         "baseline_off_hours": _mean("_w_so", "_w_no"),

@@ -1,4 +1,4 @@
-"""Analyses behind the published findings: lead times, uplifts, separation and breadth."""
+"""Analyses of detection quality and behaviour: lead times, uplifts, separation and breadth."""
 
 from __future__ import annotations
 

@@ -22,20 +22,22 @@ def with_exact_scores(stats: DataFrame, config: ScoringConfig = DEFAULT_CONFIG)
     c = F.col
     cap = config.signal_cap
     hour = (c("avg_login_hour") * 100).cast("bigint")
-    df = stats.withColumns({
-        "_s1": sig.zscore_hundredths(c("daily_events"), c("_w_n"), c("_w_se"), c("_w_qe"), cap, two_sided=False),
+    df = stats.withColumn("_hh", hour)
+    df = sig.with_zscore_hundredths(df, "_s1", c("daily_events"), c("_w_n"), c("_w_se"), c("_w_qe"), cap,
+                                    two_sided=False)
+    df = sig.with_zscore_hundredths(df, "_s4", c("_hh"), c("_w_nh"), c("_w_sh"), c("_w_qh"), cap, two_sided=True)
+    df = df.withColumns({
         "_s2": sig.ratio_hundredths(c("off_hours_events"), c("_w_no"), c("_w_so"),
                                     config.off_hours_gate, config.off_hours_slope, cap),
         "_s3": sig.ratio_hundredths(c("downloads") + c("exports"), c("_w_n"), c("_w_sx"),
                                     config.exfil_gate, config.exfil_slope, cap),
-        "_s4": sig.zscore_hundredths(hour, c("_w_nh"), c("_w_sh"), c("_w_qh"), cap, two_sided=True),
         "_s5": sig.multi_location_hundredths(c("unique_locations"), config.multi_location_points),
         "_s6": sig.failed_login_hundredths(c("failed_logins"), config.failed_login_bands),
     })
-    return df.withColumn("_t", sig.composite_tenths([c(s) for s in EXACT_SIGNALS], config))
+    return df.withColumn("_t", sig.composite_tenths([c(s) for s in EXACT_SIGNALS], config)).drop("_hh")
 
 
-def published_score_columns(config: ScoringConfig = DEFAULT_CONFIG) -> dict:
+def output_score_columns(config: ScoringConfig = DEFAULT_CONFIG) -> dict:
     cols = {name: hundredths_to_decimal(F.col(s)) for name, s in zip(SIGNALS, EXACT_SIGNALS)}
     cols["threat_score"] = tenths_to_decimal(F.col("_t"))
     cols["threat_tier"] = sig.tier(F.col("_t"), config)
@@ -44,9 +46,9 @@ def published_score_columns(config: ScoringConfig = DEFAULT_CONFIG) -> dict:
 
 def scored_with_internals(daily: DataFrame, config: ScoringConfig = DEFAULT_CONFIG,
                           with_prior: bool = False) -> DataFrame:
-    """All daily rows with baselines, exact internals and published scores (first rows kept)."""
+    """All daily rows with baselines, exact internals and output scores (first rows kept)."""
     stats = with_baselines(daily, config.lookback, with_prior=with_prior or config.min_history > 1)
-    return with_exact_scores(stats, config).withColumns(published_score_columns(config))
+    return with_exact_scores(stats, config).withColumns(output_score_columns(config))
 
 
 def threat_scores(daily: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -70,5 +72,5 @@ def calendar_window_scores(daily: DataFrame, days: int = 14, config: ScoringConf
     """
     dated = daily.where(F.col("date").isNotNull())
     stats = with_frame_stats(dated, calendar_frame(days)).withColumns(baseline_columns())
-    scored = with_exact_scores(stats, config).withColumns(published_score_columns(config))
+    scored = with_exact_scores(stats, config).withColumns(output_score_columns(config))
     return scored.where(F.col("_w_n") > 0).select(*SCORE_COLUMNS)

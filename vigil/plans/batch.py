@@ -39,8 +39,8 @@ def user_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily rollup with HyperLogLog++ distinct counts (1% relative standard deviation)."""
-    return rollup(tables.read_access_logs(spark, folder), approx_distinct=0.01)
+    """The daily rollup with HyperLogLog++ distinct counts (2% relative standard deviation)."""
+    return rollup(tables.read_access_logs(spark, folder), approx_distinct=0.02)
 
 
 def rolling_baseline(spark: SparkSession, folder: str) -> DataFrame:
