@@ -158,29 +158,38 @@ g AS (
     SELECT user_id,
            count(*) FILTER (WHERE date < split) AS rows_before,
            count(*) FILTER (WHERE date >= split) AS rows_after,
-           avg(off_hours_events) FILTER (WHERE date >= split) AS oa,
-           avg(off_hours_events) FILTER (WHERE date < split) AS ob,
-           avg(downloads + exports) FILTER (WHERE date >= split) AS xa,
-           avg(downloads + exports) FILTER (WHERE date < split) AS xb,
+           sum(off_hours_events) FILTER (WHERE date >= split) AS oa,
+           count(off_hours_events) FILTER (WHERE date >= split) AS noa,
+           sum(off_hours_events) FILTER (WHERE date < split) AS ob,
+           count(off_hours_events) FILTER (WHERE date < split) AS nob,
+           sum(downloads + exports) FILTER (WHERE date >= split) AS xa,
+           count(*) FILTER (WHERE date >= split) AS nxa,
+           sum(downloads + exports) FILTER (WHERE date < split) AS xb,
+           count(*) FILTER (WHERE date < split) AS nxb,
            max(is_insider_threat) AS is_insider_threat
     FROM d, s GROUP BY user_id)
 SELECT user_id, rows_before, rows_after,
-       CASE WHEN ob <> 0 THEN oa / ob END AS off_hours_uplift,
-       CASE WHEN xb <> 0 THEN xa / xb END AS exfil_uplift, is_insider_threat
+       CASE WHEN noa > 0 AND nob > 0 AND ob <> 0 THEN (oa * nob)::DOUBLE / (noa * ob) END AS off_hours_uplift,
+       CASE WHEN nxa > 0 AND nxb > 0 AND xb <> 0 THEN (xa * nxb)::DOUBLE / (nxa * xb) END AS exfil_uplift,
+       is_insider_threat
 FROM g WHERE rows_before > 0 AND rows_after > 0
 """
 
 SIGNAL_DISCRIMINATION_SQL = """
 WITH u AS (
-    SELECT 'access_spike' AS signal, access_spike_score::DOUBLE AS v, is_insider_threat AS l FROM threat_scores
-    UNION ALL SELECT 'off_hours', off_hours_score::DOUBLE, is_insider_threat FROM threat_scores
-    UNION ALL SELECT 'exfil', exfil_score::DOUBLE, is_insider_threat FROM threat_scores
-    UNION ALL SELECT 'time_shift', time_shift_score::DOUBLE, is_insider_threat FROM threat_scores
-    UNION ALL SELECT 'multi_location', multi_location_score::DOUBLE, is_insider_threat FROM threat_scores
-    UNION ALL SELECT 'failed_login', failed_login_score::DOUBLE, is_insider_threat FROM threat_scores)
-SELECT signal, avg(v) FILTER (WHERE l = 1) AS insider_mean, avg(v) FILTER (WHERE l = 0) AS normal_mean,
-       avg(v) FILTER (WHERE l = 1) - avg(v) FILTER (WHERE l = 0) AS difference
-FROM u GROUP BY signal
+    SELECT 'access_spike' AS signal, (access_spike_score * 100)::BIGINT AS v, is_insider_threat AS l FROM threat_scores
+    UNION ALL SELECT 'off_hours', (off_hours_score * 100)::BIGINT, is_insider_threat FROM threat_scores
+    UNION ALL SELECT 'exfil', (exfil_score * 100)::BIGINT, is_insider_threat FROM threat_scores
+    UNION ALL SELECT 'time_shift', (time_shift_score * 100)::BIGINT, is_insider_threat FROM threat_scores
+    UNION ALL SELECT 'multi_location', (multi_location_score * 100)::BIGINT, is_insider_threat FROM threat_scores
+    UNION ALL SELECT 'failed_login', (failed_login_score * 100)::BIGINT, is_insider_threat FROM threat_scores),
+g AS (SELECT signal, sum(v) FILTER (WHERE l = 1) AS s1, count(*) FILTER (WHERE l = 1) AS n1,
+             sum(v) FILTER (WHERE l = 0) AS s0, count(*) FILTER (WHERE l = 0) AS n0 FROM u GROUP BY signal)
+SELECT signal,
+       CASE WHEN n1 > 0 THEN s1::DOUBLE / (100 * n1) END AS insider_mean,
+       CASE WHEN n0 > 0 THEN s0::DOUBLE / (100 * n0) END AS normal_mean,
+       CASE WHEN n1 > 0 AND n0 > 0 THEN (s1 * n0 - s0 * n1)::DOUBLE / (n1 * n0 * 100) END AS difference
+FROM g
 """
 
 _PEAKS = f"""
@@ -192,7 +201,10 @@ WITH {_PEAKS},
 a AS (
     SELECT count(*) FILTER (WHERE ins) AS insiders, count(*) FILTER (WHERE NOT ins) AS normals,
            min(p) FILTER (WHERE ins) AS lo, max(p) FILTER (WHERE NOT ins) AS hi,
-           stddev_samp(p / 10.0) FILTER (WHERE NOT ins) AS sd,
+           CASE WHEN count(*) FILTER (WHERE NOT ins) >= 2 THEN
+                sqrt((count(*) FILTER (WHERE NOT ins) * sum(p::HUGEINT * p) FILTER (WHERE NOT ins)
+                      - sum(p) FILTER (WHERE NOT ins) * sum(p) FILTER (WHERE NOT ins))::DOUBLE
+                     / (count(*) FILTER (WHERE NOT ins) * (count(*) FILTER (WHERE NOT ins) - 1))) / 10 END AS sd,
            count(*) FILTER (WHERE NOT ins AND p >= 700) AS false_positives,
            count(*) FILTER (WHERE ins AND p < 700) AS misses
     FROM peaks)
@@ -465,7 +477,7 @@ def reference_queries() -> dict[str, str]:
     suppressed = ROLLING_ALERTS_SQL.format(source=f"({CALENDAR_SUPPRESSION_SQL})")
     return {
         "user_daily_activity": USER_DAILY_ACTIVITY_SQL,
-        "rolling_baseline": f"WITH user_daily_activity AS ({USER_DAILY_ACTIVITY_SQL}\n)\n{ROLLING_BASELINE_SQL}",
+        "rolling_baseline": f"WITH user_daily_activity AS ({USER_DAILY_ACTIVITY_SQL}\n)\nSELECT * FROM (\n{ROLLING_BASELINE_SQL}\n) AS result",
         "threat_scores": b("SELECT * FROM threat_scores"),
         "sql_views": b("SELECT * FROM threat_scores"),
         "min_history_scores": b(MIN_HISTORY_SCORES_SQL),
