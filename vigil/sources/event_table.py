@@ -32,7 +32,7 @@ def insert_new_events(spark: SparkSession, events: DataFrame, path: str) -> Data
     incoming = distinct_events(events.select(*ACCESS_LOG_COLUMNS))
     stored = read_event_table(spark, path)
     if stored is not None:
-        incoming = incoming.join(stored.select("log_id"), "log_id", "left_anti")
+        incoming = unstored(incoming, stored)
     incoming.select(*ACCESS_LOG_COLUMNS).write.mode("append").partitionBy("date").parquet(path)
     return read_event_table(spark, path)
 
@@ -47,6 +47,19 @@ def merge_feed_events(spark: SparkSession, feed_events: DataFrame, path: str) ->
     return insert_new_events(spark, feed_events.select(*ACCESS_LOG_COLUMNS), path)
 
 
+def stored_ids_on_dates(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """log_ids of ``stored`` rows dated on a date (or null date) that ``events`` carry.
+
+    Copies of an event are identical, so a stored copy of an incoming event has
+    the same date. Restricting the stored side to the incoming dates (a small
+    set) lets a date-partitioned table prune every other partition, instead of
+    scanning all stored log_ids for each batch of new events.
+    """
+    dates = events.select("date").distinct()
+    return stored.select("log_id", "date").join(dates, stored["date"].eqNullSafe(dates["date"]), "left_semi") \
+        .select("log_id").where(F.col("log_id").isNotNull())
+
+
 def unstored(feed_events: DataFrame, stored: DataFrame) -> DataFrame:
     """Feed events whose log_id is not among ``stored`` events."""
-    return feed_events.join(stored.select("log_id").where(F.col("log_id").isNotNull()), "log_id", "left_anti")
+    return feed_events.join(stored_ids_on_dates(stored, feed_events), "log_id", "left_anti")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.operators.joins import join_small
+from vigil.sources.event_table import stored_ids_on_dates
 
 ACCEPTED, STORED, REPEAT, LATE = "accepted", "stored", "repeat", "late"
 
@@ -40,8 +41,8 @@ def classify(valid: DataFrame, prev_max, stored_ids: DataFrame, accepted_ids: Da
     """Classify the valid lines of one batch that have a timestamp and a date.
 
     ``prev_max`` is the latest event time of all earlier batches (a Column literal,
-    possibly null); ``stored_ids`` and ``accepted_ids`` are log_ids already in the
-    event table and already accepted from the feed. Returns the lines with
+    possibly null); ``stored_ids`` are the stored events (log_id and date) and
+    ``accepted_ids`` the log_ids already accepted from the feed. Returns the lines with
     ``status`` in accepted / stored / repeat / late.
     """
     timed = valid.where(F.col("timestamp").isNotNull()).withColumn("_pos", arrival(valid))
@@ -64,9 +65,9 @@ def classify(valid: DataFrame, prev_max, stored_ids: DataFrame, accepted_ids: Da
         F.coalesce(F.col("date") <= prev_closed, F.lit(False))
         | F.coalesce(F.col("_closed_at") < F.col("_pos"), F.lit(False)))
     # The batch's own log_ids probe the large id sets map-side, so the stored
-    # tables are scanned (one column) but never shuffled.
+    # tables are scanned (one column, only on the batch's dates) but never shuffled.
     batch_ids = cand.select("log_id").distinct()
-    hit_stored = join_small(stored_ids.select("log_id"), batch_ids, "log_id", "left_semi").distinct() \
+    hit_stored = join_small(stored_ids_on_dates(stored_ids, cand), batch_ids, "log_id", "left_semi").distinct() \
         .withColumn("_stored", F.lit(True))
     hit_before = join_small(accepted_ids.select("log_id"), batch_ids, "log_id", "left_semi").distinct() \
         .withColumn("_before", F.lit(True))
