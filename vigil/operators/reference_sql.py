@@ -457,6 +457,38 @@ SELECT {EXPORT_COLUMNS} FROM threat_scores ORDER BY threat_score DESC, user_id,
 """
 
 
+DEPARTMENT_WEEKLY_RISK_SQL = f"""
+SELECT department, isoyear(date)::INTEGER AS iso_year, week(date)::INTEGER AS iso_week,
+       count(DISTINCT user_id) AS users, count(*) AS scored_days,
+       count(*) FILTER (WHERE threat_score >= 40) AS flagged_days,
+       {_MEAN.format(t=_T)} AS avg_threat_score
+FROM threat_scores WHERE date IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+USER_RISK_SUMMARY_SQL = f"""
+WITH g AS (
+    SELECT user_id, count(*) AS scored_days,
+           count(*) FILTER (WHERE threat_tier = 'LOW') AS low_days,
+           count(*) FILTER (WHERE threat_tier = 'MEDIUM') AS medium_days,
+           count(*) FILTER (WHERE threat_tier = 'HIGH') AS high_days,
+           count(*) FILTER (WHERE threat_tier = 'CRITICAL') AS critical_days,
+           {_MEAN.format(t=_T)} AS avg_threat_score, max(threat_score) AS peak_threat_score,
+           max(is_insider_threat) AS is_insider_threat,
+           sum(access_spike_score)::DOUBLE * 4.0 AS p0, sum(off_hours_score)::DOUBLE * 5.0 AS p1,
+           sum(exfil_score)::DOUBLE * 6.0 AS p2, sum(time_shift_score)::DOUBLE * 3.0 AS p3,
+           sum(multi_location_score)::DOUBLE * (20.0 / 6.0) AS p4, sum(failed_login_score)::DOUBLE * 2.5 AS p5
+    FROM threat_scores GROUP BY user_id),
+b AS (SELECT *, greatest(p0, p1, p2, p3, p4, p5) AS best FROM g)
+SELECT user_id, scored_days, low_days, medium_days, high_days, critical_days, avg_threat_score,
+       peak_threat_score,
+       CASE WHEN best > 0 THEN CASE WHEN p0 = best THEN 'access_spike' WHEN p1 = best THEN 'off_hours'
+            WHEN p2 = best THEN 'exfil' WHEN p3 = best THEN 'time_shift' WHEN p4 = best THEN 'multi_location'
+            ELSE 'failed_login' END END AS leading_signal,
+       is_insider_threat
+FROM b
+"""
+
+
 def calendar_window_scores_sql() -> str:
     """Scores against the previous 14 calendar days (a RANGE frame), dated rows with a non-empty frame."""
     window_rows = ("ORDER BY date ASC NULLS LAST, employee_name ASC NULLS LAST,\n"
@@ -523,4 +555,6 @@ def reference_queries() -> dict[str, str]:
         "rapid_location_change": RAPID_LOCATION_CHANGE_SQL,
         "impossible_travel": IMPOSSIBLE_TRAVEL_SQL,
         "access_log_load": f"SELECT * FROM {EVENTS} e",
+        "department_weekly_risk": b(DEPARTMENT_WEEKLY_RISK_SQL),
+        "user_risk_summary": b(USER_RISK_SUMMARY_SQL),
     }

@@ -182,3 +182,48 @@ def score_quantiles(scores: DataFrame, accuracy: int = 10000) -> DataFrame:
     return agg.select(
         "department", "scored_days",
         *[F.col("_q")[i].cast("decimal(4,1)").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
+
+
+def department_weekly_risk(scores: DataFrame, flagged: int = 40) -> DataFrame:
+    """Per department and ISO week: users scored, scored days, flagged days and the mean score.
+
+    A department-level view of the same scores for managers: the department text
+    is taken as recorded, rows without a date are left out, and the mean is exact.
+    """
+    dated = scores.where(F.col("date").isNotNull()).withColumns({
+        "iso_year": iso_year(F.col("date")), "iso_week": iso_week(F.col("date")), "_t": _t()})
+    return dated.groupBy("department", "iso_year", "iso_week").agg(
+        F.countDistinct("user_id").alias("users"),
+        F.count(F.lit(1)).alias("scored_days"),
+        F.count_if(F.col("_t") >= flagged * 10).alias("flagged_days"),
+        mean_tenths(F.sum("_t"), F.count("_t")).alias("avg_threat_score"),
+    )
+
+
+def user_risk_summary(scores: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per user: scored days, days per tier, mean and peak score, and the signal that adds the
+    most points over the user's scored days (ties go to the earlier signal in the score's order).
+
+    One grouped aggregate; the leading signal is chosen from six per-user sums.
+    """
+    from vigil.config import SIGNAL_NAMES, SIGNALS
+    per_unit = config.points_per_unit()
+    tier = F.col("threat_tier")
+    aggs = [
+        F.count(F.lit(1)).alias("scored_days"),
+        *[F.count_if(tier == name).alias(f"{name.lower()}_days") for name in ("LOW", "MEDIUM", "HIGH", "CRITICAL")],
+        mean_tenths(F.sum(_t()), F.count(F.lit(1))).alias("avg_threat_score"),
+        F.max("threat_score").alias("peak_threat_score"),
+        F.max("is_insider_threat").alias("is_insider_threat"),
+        *[F.sum(F.col(s)).alias(f"_p{i}") for i, s in enumerate(SIGNALS)],
+    ]
+    per_user = scores.groupBy("user_id").agg(*aggs)
+    points = [F.col(f"_p{i}").cast("double") * per_unit[i] for i in range(len(SIGNALS))]
+    best = F.greatest(*points)
+    lead = None
+    for name, p in zip(SIGNAL_NAMES, points):
+        lead = F.when(p == best, F.lit(name)) if lead is None else lead.when(p == best, F.lit(name))
+    return per_user.select(
+        "user_id", "scored_days", "low_days", "medium_days", "high_days", "critical_days",
+        "avg_threat_score", "peak_threat_score",
+        F.when(best > 0, lead).alias("leading_signal"), "is_insider_threat")

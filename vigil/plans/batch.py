@@ -138,6 +138,14 @@ def exfil_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.exfil_totals(scores(spark, folder))
 
 
+def department_weekly_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.department_weekly_risk(scores(spark, folder))
+
+
+def user_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.user_risk_summary(scores(spark, folder))
+
+
 def score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.score_quantiles(scores(spark, folder))
 

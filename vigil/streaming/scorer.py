@@ -89,7 +89,8 @@ class FeedScorer:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = feedlib.parse_feed(batch)
+        # one micro-batch is bounded by the trigger; keep its parse for the several writes below
+        parsed = feedlib.parse_feed(batch).persist()
         _write(parsed.where(F.col("reason").isNotNull())
                .select("feed_id", "received_at", "collector", "line", "reason"), f"{self.state}/quarantine", batch_id)
         valid = parsed.where(F.col("reason").isNull()).drop("reason", "line")
@@ -98,7 +99,7 @@ class FeedScorer:
         accepted_before = _before(spark, f"{self.state}/accepted", batch_id)
         if accepted_before is None:
             accepted_before = spark.createDataFrame([], "log_id bigint")
-        classified = classify(valid, prev_lit, self.history, accepted_before, self.delay)
+        classified = classify(valid, prev_lit, self.history, accepted_before, self.delay).persist()
         _write(classified.where(F.col("status") != ACCEPTED)
                .select("feed_id", "log_id", "user_id", "date", "received_at", F.col("status").alias("reason")),
                f"{self.state}/left_out", batch_id)
@@ -107,6 +108,8 @@ class FeedScorer:
         batch_max = valid.agg(F.max("timestamp")).first()[0]
         new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
         _write(spark.createDataFrame([(new_max,)], "max_event_time timestamp_ntz"), f"{self.state}/progress", batch_id)
+        classified.unpersist()
+        parsed.unpersist()
         if new_max is None:
             return
         self._score_closed(spark, batch_id, prev_lit, F.lit(new_max).cast("timestamp_ntz"))
