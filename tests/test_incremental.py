@@ -77,3 +77,22 @@ def test_event_table_load_is_idempotent(spark, data_dir, tmp_path):
     first = sorted(map(tuple, load_event_table(spark, logs, path).collect()), key=str)
     again = sorted(map(tuple, load_event_table(spark, logs, path).collect()), key=str)
     assert first == again and len(first) == logs.select("log_id").distinct().count()
+
+
+def test_rerunning_a_run_stores_nothing_twice(spark, data_dir, tmp_path):
+    from vigil.plans import incremental
+    folder = f"{data_dir}/sf0.001"
+    logs = tables.read_access_logs(spark, folder)
+    history = logs.where(F.col("date") < "2025-04-14")
+    new = logs.where(F.col("date") >= "2025-04-14")
+    state = str(tmp_path / "state")
+    incremental.bootstrap_state(spark, user_daily_activity(history), state)
+    first = _rows(incremental.run_incremental(spark, new, state, run_id=1))
+    again = _rows(incremental.run_incremental(spark, new, state, run_id=1))
+    later = _rows(incremental.run_incremental(spark, new, state, run_id=2))
+    stored = _rows(incremental.stored_scores(spark, state))
+    assert sorted(first, key=str) == sorted(again, key=str) and later == []
+    assert len(stored) == len(first)
+    full = threat_scores(user_daily_activity(logs)).where(F.col("date") >= "2025-04-14")
+    ok, msg = rows_equal(stored, _rows(full))
+    assert ok, msg

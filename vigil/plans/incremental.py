@@ -4,8 +4,9 @@ A day's baseline is the user's 14 preceding daily rows, so scoring new days
 needs only each user's last 14 dated rows (the *tail*), not the whole log. Runs
 are numbered; run ``r`` reads the tail stored by the latest earlier run, scores
 its new days together with that tail in one window pass, and stores its scores
-and the new tail under its own number. Rerunning a run overwrites its own
-folders with the same content, so retries and repeats store nothing twice.
+and the new tail under its own number. A rerun stores a newer attempt with the
+same rows and readers take only the newest attempt of each run, so retries and
+repeats store nothing twice and nothing is deleted.
 
 Rows without a date sort after all dated rows, so they never enter the baseline
 of a dated day and stay out of the tail.
@@ -13,7 +14,6 @@ of a dated day and stay out of the tail.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from vigil.config import DEFAULT_CONFIG, ScoringConfig
 from vigil.operators.activity import DAILY_COLUMNS, user_daily_activity
 from vigil.operators.baseline import user_order
 from vigil.operators.scoring import SCORE_COLUMNS, scored_with_internals
+from vigil.sources.attempts import read_keyed, write_keyed
 
 BOOTSTRAP_RUN = 0
 
@@ -61,10 +62,7 @@ def score_new_days(new_daily: DataFrame, tail: DataFrame, config: ScoringConfig
 
 
 def _read_runs(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return read_keyed(spark, path, "run_id")
 
 
 def stored_tail(spark: SparkSession, state_dir: str, before_run: int) -> DataFrame:
@@ -80,8 +78,8 @@ def stored_tail(spark: SparkSession, state_dir: str, before_run: int) -> DataFra
 def bootstrap_state(spark: SparkSession, history_daily: DataFrame, state_dir: str,
                     config: ScoringConfig = DEFAULT_CONFIG) -> None:
     """Store the tail of a full history as run 0."""
-    history_tail(history_daily, config.lookback).select(*DAILY_COLUMNS) \
-        .write.mode("overwrite").parquet(f"{state_dir}/tail/run_id={BOOTSTRAP_RUN}")
+    write_keyed(history_tail(history_daily, config.lookback).select(*DAILY_COLUMNS),
+                f"{state_dir}/tail", "run_id", BOOTSTRAP_RUN)
 
 
 def run_incremental(spark: SparkSession, new_events: DataFrame, state_dir: str, run_id: int,
@@ -96,10 +94,15 @@ def run_incremental(spark: SparkSession, new_events: DataFrame, state_dir: str,
     tail = stored_tail(spark, state_dir, run_id)
     new_daily = user_daily_activity(new_events)
     scores, rejected, new_tail = score_new_days(new_daily, tail, config)
-    scores.write.mode("overwrite").parquet(f"{state_dir}/scores/run_id={run_id}")
-    rejected.write.mode("overwrite").parquet(f"{state_dir}/rejected/run_id={run_id}")
-    new_tail.select(*DAILY_COLUMNS).write.mode("overwrite").parquet(f"{state_dir}/tail/run_id={run_id}")
-    return spark.read.parquet(f"{state_dir}/scores/run_id={run_id}").select(*SCORE_COLUMNS)
+    write_keyed(scores, f"{state_dir}/scores", "run_id", run_id)
+    write_keyed(rejected, f"{state_dir}/rejected", "run_id", run_id)
+    write_keyed(new_tail.select(*DAILY_COLUMNS), f"{state_dir}/tail", "run_id", run_id)
+    return _read_runs(spark, f"{state_dir}/scores").where(F.col("run_id") == run_id).select(*SCORE_COLUMNS)
+
+
+def rejected_days(spark: SparkSession, state_dir: str, run_id: int) -> DataFrame:
+    """New daily rows a run rejected because they were not later than the stored history."""
+    return _read_runs(spark, f"{state_dir}/rejected").where(F.col("run_id") == run_id).select(*DAILY_COLUMNS)
 
 
 def stored_scores(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected feed lines, written to a quarantine table and read back."""
     run = new_run_folder(spark, "ingest_quarantine")
-    feedlib.ingest_quarantine(tables.read_log_feed(spark, folder)).write.mode("overwrite").parquet(f"{run}/quarantine")
+    feedlib.ingest_quarantine(tables.read_log_feed(spark, folder)).write.parquet(f"{run}/quarantine")
     return spark.read.parquet(f"{run}/quarantine")
 
 
@@ -59,7 +59,7 @@ def access_log_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load access_logs into a date-partitioned event table and store its key-rule report beside it."""
     run = new_run_folder(spark, "access_log_load")
     logs = tables.read_access_logs(spark, folder)
-    quality.key_violations(logs).write.mode("overwrite").parquet(f"{run}/key_violations")
+    quality.key_violations(logs).write.parquet(f"{run}/key_violations")
     return event_table.load_event_table(spark, logs, f"{run}/events")
 
 
@@ -67,7 +67,7 @@ def log_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert accepted feed events into the event table; invalid lines go to the quarantine table."""
     run = new_run_folder(spark, "log_merge")
     feed = tables.read_log_feed(spark, folder)
-    feedlib.ingest_quarantine(feed).write.mode("overwrite").parquet(f"{run}/quarantine")
+    feedlib.ingest_quarantine(feed).write.parquet(f"{run}/quarantine")
     event_table.load_event_table(spark, tables.read_access_logs(spark, folder), f"{run}/events")
     return event_table.merge_feed_events(spark, feedlib.csv_ingest(feed), f"{run}/events")
 
@@ -89,7 +89,7 @@ def _new_events(spark: SparkSession, folder: str, state: str) -> DataFrame:
     """Feed events dated on or after the feed's first day, stored once by date."""
     feed = tables.read_log_feed(spark, folder)
     fresh = feed_events(spark, folder).where(F.col("date") >= feed_start_date(feed))
-    fresh.write.mode("overwrite").partitionBy("date").parquet(f"{state}/new_events")
+    fresh.write.partitionBy("date").parquet(f"{state}/new_events")
     return event_table.read_event_table(spark, f"{state}/new_events")
 
 
@@ -147,7 +147,7 @@ def score_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     late_users = extra.where(F.col("date") < feed_start_date(feed)).select("user_id")
     undated_users = history.where(F.col("date").isNull()).select("user_id") \
         .join(inc.select("user_id").distinct(), "user_id", "left_semi")
-    rejected_users = spark.read.parquet(f"{state}/rejected/run_id=1").select("user_id")
+    rejected_users = incremental.rejected_days(spark, state, 1).select("user_id")
     affected = late_users.unionByName(undated_users).unionByName(rejected_users).distinct()
     repaired = rescore_users(spark, folder, extra, affected)
     return store.merge_scores(spark, path, repaired, replace_users=affected)
@@ -156,18 +156,18 @@ def score_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def nightly_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the feed, merge it into the event table, rescore, export and refresh three reports.
 
-    Every step writes its output table, so a rerun after a failure overwrites
-    each with the same content (the event table only ever gains missing log_ids).
+    Every step writes its output table into a fresh run folder, so a rerun after a
+    failure produces the same outputs in a new folder and deletes nothing.
     """
     run = new_run_folder(spark, "nightly_batch")
     feed = tables.read_log_feed(spark, folder)
-    feedlib.ingest_quarantine(feed).write.mode("overwrite").parquet(f"{run}/quarantine")
+    feedlib.ingest_quarantine(feed).write.parquet(f"{run}/quarantine")
     event_table.load_event_table(spark, tables.read_access_logs(spark, folder), f"{run}/events")
     merged = event_table.merge_feed_events(spark, feedlib.csv_ingest(feed), f"{run}/events")
-    threat_scores(user_daily_activity(merged, dedupe=False)).write.mode("overwrite").parquet(f"{run}/scores")
+    threat_scores(user_daily_activity(merged, dedupe=False)).write.parquet(f"{run}/scores")
     scored = spark.read.parquet(f"{run}/scores")
     export.write_export_csv(export.export_frame(scored), f"{run}/export")
     for name, report in (("top_users", reports.top_users), ("population_separation", reports.population_separation),
                          ("weekly_escalation", reports.weekly_escalation)):
-        report(scored).write.mode("overwrite").parquet(f"{run}/reports/{name}")
+        report(scored).write.parquet(f"{run}/reports/{name}")
     return export.export_frame(spark.read.parquet(f"{run}/scores"))

@@ -1,28 +1,26 @@
 """A durable score table kept current by keyed merges.
 
 Each merge writes a new numbered version of the whole table; readers take the
-highest version. A merge never reads and writes the same files, so a failed
-merge leaves the previous version intact, and merging the same rows again
-produces an identical version.
+highest version (and, within it, the newest attempt). A merge never reads and
+writes the same files and never deletes any, so a failed merge leaves the
+previous version intact, and merging the same rows again produces an identical
+version.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators.activity import DAILY_KEYS
 from vigil.operators.scoring import SCORE_COLUMNS
+from vigil.sources.attempts import read_keyed, write_keyed
 
 
 def _versions(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return read_keyed(spark, path, "version")
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
@@ -40,7 +38,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_version(rows: DataFrame, path: str, version: int) -> None:
-    rows.select(*SCORE_COLUMNS).write.mode("overwrite").parquet(f"{path}/version={version}")
+    write_keyed(rows.select(*SCORE_COLUMNS), path, "version", version)
 
 
 def create_store(spark: SparkSession, scores: DataFrame, path: str) -> DataFrame:

@@ -18,8 +18,8 @@ def export_frame(scores: DataFrame) -> DataFrame:
 
 
 def write_export_csv(export: DataFrame, path: str) -> None:
-    """Write the export as CSV files with a header line, replacing an earlier export at ``path``."""
-    (export.write.mode("overwrite").option("header", True).option("nullValue", NULL_TOKEN)
+    """Write the export as CSV files with a header line into ``path``, which must not exist yet."""
+    (export.write.mode("errorifexists").option("header", True).option("nullValue", NULL_TOKEN)
      .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 

@@ -14,17 +14,16 @@ arrival order and a ``foreachBatch`` function does the work per micro-batch:
 
 Row windows and exact distinct counts are not available on streaming
 DataFrames, so the scoring is the batch code applied to each micro-batch. All
-state lives in tables under ``state_dir``, written per batch id with overwrite:
-a replayed batch (after a failure, Structured Streaming re-runs the same files
-under the same id) rewrites its own output identically, and a restarted query
-continues from its checkpoint.
+state lives in tables under ``state_dir``, written per batch id as append-only
+attempts: a replayed batch (after a failure, Structured Streaming re-runs the
+same files under the same id) stores a newer attempt with the same rows and
+readers take the newest, and a restarted query continues from its checkpoint.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,39 +33,30 @@ from vigil.operators.alerts import rolling_alerts
 from vigil.operators.scoring import SCORE_COLUMNS
 from vigil.plans.incremental import score_new_days
 from vigil.sources import feed as feedlib
+from vigil.sources.attempts import read_keyed, write_keyed
 from vigil.sources.schema import ACCESS_LOG_COLUMNS
 from vigil.streaming.arrival import ACCEPTED, classify, closed_through
 
 FEED_SCHEMA = "feed_id bigint, received_at timestamp_ntz, collector string, line string"
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows stored by batches before ``batch_id`` (a replay ignores its own earlier output)."""
-    df = _read(spark, path)
+    df = read_keyed(spark, path, "batch_id")
     return None if df is None else df.where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows stored by the latest batch before ``batch_id``."""
-    df = _read(spark, path)
+    df = read_keyed(spark, path, "batch_id")
     if df is None:
         return None
     earlier = df.where(F.col("batch_id") < batch_id)
     return earlier.where(F.col("batch_id") == earlier.agg(F.max("batch_id")).scalar()).drop("batch_id")
 
 
-def _write(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(f"{path}/batch_id={batch_id}")
+def _write(df: DataFrame, path: str, batch_id: int) -> None:
+    write_keyed(df, path, "batch_id", batch_id)
 
 
 class FeedScorer:
@@ -137,7 +127,8 @@ class FeedScorer:
 
     @staticmethod
     def table(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-        return spark.read.parquet(f"{state_dir}/{name}").drop("batch_id")
+        """A state table: the newest attempt of every micro-batch."""
+        return read_keyed(spark, f"{state_dir}/{name}", "batch_id").drop("batch_id")
 
 
 def start_feed_stream(spark: SparkSession, landing: str, scorer: FeedScorer, checkpoint: str,
