@@ -76,3 +76,24 @@ def test_feed_quality_summary_adds_up(spark, data_dir):
     total_repeats = sum(r["repeated"] for r in rows)
     valid = feedlib.valid_lines(feed)
     assert total_repeats == valid.count() - valid.select("log_id").distinct().count()
+
+
+def test_feed_lag_quantiles_rank_bounds(spark, data_dir):
+    import math
+    folder = f"{data_dir}/sf0.01"
+    feed = spark.read.parquet(f"{folder}/log_feed.parquet")
+    lags = {}
+    for r in duckdb.sql(f"SELECT collector, received_at, line FROM '{folder}/log_feed.parquet'").fetchall():
+        reason, rec = parse_line(r[2])
+        if reason is None and rec["timestamp"] is not None:
+            lags.setdefault(r[0], []).append((r[1] - rec["timestamp"]).total_seconds())
+    rows = feedlib.feed_lag_quantiles(feed).collect()
+    assert {r["collector"] for r in rows} == set(lags)
+    for r in rows:
+        vals = sorted(lags[r["collector"]])
+        n = len(vals)
+        assert r["lines"] == n and r["max_lag_s"] == pytest.approx(vals[-1], abs=1e-6)
+        for q, col in ((0.5, "p50_lag_s"), (0.95, "p95_lag_s"), (0.99, "p99_lag_s")):
+            lo = max(1, math.ceil(q * n) - math.ceil(0.01 * n))
+            hi = min(n, math.ceil(q * n) + math.ceil(0.01 * n))
+            assert any(abs(r[col] - v) < 1e-6 for v in vals[lo - 1:hi]), (r["collector"], col)

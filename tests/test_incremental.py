@@ -96,3 +96,18 @@ def test_rerunning_a_run_stores_nothing_twice(spark, data_dir, tmp_path):
     full = threat_scores(user_daily_activity(logs)).where(F.col("date") >= "2025-04-14")
     ok, msg = rows_equal(stored, _rows(full))
     assert ok, msg
+
+
+def test_nightly_batch_exports_scores_of_the_merged_table(spark, data_dir):
+    from vigil.sources import feed as feedlib
+    from vigil.sources.event_table import unstored
+    from vigil.sources.export import export_frame
+    folder = f"{data_dir}/sf0.001"
+    logs = tables.read_access_logs(spark, folder)
+    extra = unstored(feedlib.csv_ingest(tables.read_log_feed(spark, folder)).drop("received_at"), logs)
+    expected = export_frame(threat_scores(user_daily_activity(logs.unionByName(extra))))
+    got = pipeline.nightly_batch(spark, folder)
+    ok, msg = rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+    assert ok, msg
+    keys = [(-r["threat_score"], r["user_id"], (r["date"] is None, r["date"])) for r in got.collect()]
+    assert keys == sorted(keys)
