@@ -123,9 +123,9 @@ def weekly_escalation_by_year(scores: DataFrame) -> DataFrame:
 def tier_distribution(scores: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every (user, name) with its peak score and severity, and how many share that severity.
 
-    The per-tier counts are a separate aggregate of at most one row per tier,
-    joined back on the tier; a window over the tier would put all users of a
-    tier into one task.
+    The per-tier counts are a separate aggregate of at most one row per tier
+    (four rows, whatever the data size), broadcast and joined back on the tier; a
+    window over the tier would put all users of a tier into one task.
     """
     keys = ("user_id", "employee_name")
     peaks = scores.groupBy(*keys).agg(F.max("threat_score").alias("peak_threat_score")) \

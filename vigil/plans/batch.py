@@ -240,7 +240,7 @@ def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dataset_profile(tables.read_access_logs(spark, folder), approx_rsd=0.005)
+    return quality.dataset_profile(tables.read_access_logs(spark, folder), approx_rsd=0.01)
 
 
 def time_features(spark: SparkSession, folder: str) -> DataFrame:

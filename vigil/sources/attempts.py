@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.operators.joins import join_small
+
 
 def new_attempt_id() -> str:
     """A unique id that sorts by creation time."""
@@ -33,4 +35,4 @@ def read_keyed(spark: SparkSession, base: str, key: str) -> DataFrame | None:
     except AnalysisException:
         return None
     newest = rows.select(key, "attempt").distinct().groupBy(key).agg(F.max("attempt").alias("attempt"))
-    return rows.join(F.broadcast(newest), [key, "attempt"], "left_semi").drop("attempt")
+    return join_small(rows, newest, [key, "attempt"], "left_semi").drop("attempt")
