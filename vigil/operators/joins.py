@@ -10,13 +10,14 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               max_rows: int = BROADCAST_MAX_ROWS, small_rows: int | None = None) -> DataFrame:
     """Join ``big`` with a reference relation, broadcasting it only if it is small.
 
     The row count of ``small`` is measured first (one job over the small side
     only). Within the limit it is broadcast, so ``big`` is joined map-side with no
     shuffle; beyond it the join is left to the planner, which shuffles both sides.
+    ``small_rows`` passes a count measured earlier.
     """
-    if small.count() <= max_rows:
+    if (small.count() if small_rows is None else small_rows) <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -16,8 +16,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators.joins import join_small
-
 
 def new_attempt_id() -> str:
     """A unique id that sorts by creation time."""
@@ -34,5 +32,6 @@ def read_keyed(spark: SparkSession, base: str, key: str) -> DataFrame | None:
         rows = spark.read.parquet(base)
     except AnalysisException:
         return None
+    # One row per key: adaptive execution broadcasts it once its measured size is known.
     newest = rows.select(key, "attempt").distinct().groupBy(key).agg(F.max("attempt").alias("attempt"))
-    return join_small(rows, newest, [key, "attempt"], "left_semi").drop("attempt")
+    return rows.join(newest, [key, "attempt"], "left_semi").drop("attempt")

@@ -67,10 +67,11 @@ def classify(valid: DataFrame, prev_max, stored_ids: DataFrame, accepted_ids: Da
     # The batch's own log_ids probe the large id sets map-side, so the stored
     # tables are scanned (one column, only on the batch's dates) but never shuffled.
     batch_ids = cand.select("log_id").distinct()
-    hit_stored = join_small(stored_ids_on_dates(stored_ids, cand), batch_ids, "log_id", "left_semi").distinct() \
-        .withColumn("_stored", F.lit(True))
-    hit_before = join_small(accepted_ids.select("log_id"), batch_ids, "log_id", "left_semi").distinct() \
-        .withColumn("_before", F.lit(True))
+    n_ids = batch_ids.count()
+    hit_stored = join_small(stored_ids_on_dates(stored_ids, cand), batch_ids, "log_id", "left_semi",
+                            small_rows=n_ids).distinct().withColumn("_stored", F.lit(True))
+    hit_before = join_small(accepted_ids.select("log_id"), batch_ids, "log_id", "left_semi",
+                            small_rows=n_ids).distinct().withColumn("_before", F.lit(True))
     lines = lines.join(hit_stored, "log_id", "left").join(hit_before, "log_id", "left")
     open_lines = lines.where(F.col("_stored").isNull() & F.col("_before").isNull())
     first_ok = open_lines.where(~F.col("_late")).groupBy("log_id").agg(F.min("_pos").alias("_first_ok"))
