@@ -132,3 +132,27 @@ def test_threshold_sweep_and_auc_agree_with_peaks(spark, folder):
     auc = batch.detection_auc(spark, folder).first()["auc"]
     wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in ins for b in nor)
     assert auc == pytest.approx(wins / (len(ins) * len(nor)))
+
+
+def test_access_log_csv_bulk_load_round_trip(spark, data_dir, tmp_path):
+    logs = tables.read_access_logs(spark, f"{data_dir}/sf0.001")
+    path = str(tmp_path / "logs_csv")
+    (logs.write.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("nullValue", "").option("emptyValue", '""').csv(path))
+    back = tables.read_access_log_csv(spark, path)
+    # empty text loads as null
+    original = [tuple(None if v == "" else v for v in r) for r in logs.collect()]
+    loaded = [tuple(r) for r in back.collect()]
+    ok, msg = rows_equal(loaded, original)
+    assert ok, msg
+
+
+def test_declared_event_table_reads_back_loaded_rows(spark, data_dir, tmp_path):
+    from vigil.sources.event_table import declare_event_table, load_event_table
+    logs = tables.read_access_logs(spark, f"{data_dir}/sf0.001")
+    path = str(tmp_path / "events")
+    load_event_table(spark, logs, path)
+    table = declare_event_table(spark, "access_events_test", path)
+    spark.sql("MSCK REPAIR TABLE access_events_test")
+    assert table.count() == logs.select("log_id").distinct().count()

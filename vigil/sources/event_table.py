@@ -63,3 +63,15 @@ def stored_ids_on_dates(stored: DataFrame, events: DataFrame) -> DataFrame:
 def unstored(feed_events: DataFrame, stored: DataFrame) -> DataFrame:
     """Feed events whose log_id is not among ``stored`` events."""
     return feed_events.join(stored_ids_on_dates(stored, feed_events), "log_id", "left_anti")
+
+
+def declare_event_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Register the event table in the session catalog if it is not there yet.
+
+    The table is Parquet at ``path``, partitioned by date, with the 17 declared
+    columns; an existing table of that name is left as it is.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ACCESS_LOG_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY (date) "
+              f"LOCATION '{path}'")
+    return spark.table(name).select(*ACCESS_LOG_COLUMNS)

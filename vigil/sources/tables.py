@@ -34,3 +34,16 @@ def read_resource_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_dept_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "dept_calendar")
+
+
+def read_access_log_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Bulk-load access-log CSV files (header line, columns in table order) with the declared types.
+
+    Any line that does not fit the schema fails the load, so a bad export is
+    never half-imported; the feed parser in :mod:`vigil.sources.feed` is the
+    tolerant path that quarantines bad lines instead. Empty fields, quoted or
+    not, load as null (text columns cannot carry an empty string through CSV).
+    """
+    return (spark.read.schema(ACCESS_LOG_SCHEMA).option("header", True).option("mode", "FAILFAST")
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").option("dateFormat", "yyyy-MM-dd")
+            .csv(path))
