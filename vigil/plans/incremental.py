@@ -91,12 +91,16 @@ def run_incremental(spark: SparkSession, new_events: DataFrame, state_dir: str,
     """
     if run_id <= BOOTSTRAP_RUN:
         raise ValueError("run ids start after the bootstrap run 0")
-    tail = stored_tail(spark, state_dir, run_id)
-    new_daily = user_daily_activity(new_events)
+    # Both inputs are small (the new days' rollup and 14 rows per user) and feed
+    # three writes; keep them for the length of the run.
+    tail = stored_tail(spark, state_dir, run_id).persist()
+    new_daily = user_daily_activity(new_events).persist()
     scores, rejected, new_tail = score_new_days(new_daily, tail, config)
     write_keyed(scores, f"{state_dir}/scores", "run_id", run_id)
     write_keyed(rejected, f"{state_dir}/rejected", "run_id", run_id)
     write_keyed(new_tail.select(*DAILY_COLUMNS), f"{state_dir}/tail", "run_id", run_id)
+    tail.unpersist()
+    new_daily.unpersist()
     return _read_runs(spark, f"{state_dir}/scores").where(F.col("run_id") == run_id).select(*SCORE_COLUMNS)
 
 
