@@ -156,3 +156,19 @@ def test_declared_event_table_reads_back_loaded_rows(spark, data_dir, tmp_path):
     table = declare_event_table(spark, "access_events_test", path)
     spark.sql("MSCK REPAIR TABLE access_events_test")
     assert table.count() == logs.select("log_id").distinct().count()
+
+
+def test_lookback_sensitivity_equals_separate_scorings(spark, folder):
+    from dataclasses import replace
+
+    from vigil.config import DEFAULT_CONFIG
+    got = {r[0]: tuple(r[1:]) for r in batch.lookback_sensitivity(spark, folder).collect()}
+    daily = batch.daily(spark, folder)
+    expected = {}
+    for i, lb in enumerate((7, 14, 28)):
+        peaks = threat_scores(daily, replace(DEFAULT_CONFIG, lookback=lb)).groupBy("user_id").agg(F.max("threat_score"))
+        for user, peak in peaks.collect():
+            expected.setdefault(user, [None] * 3)[i] = peak
+    assert got == {k: tuple(v) for k, v in expected.items()}
+    plan = batch.lookback_sensitivity(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1

@@ -74,3 +74,27 @@ def calendar_window_scores(daily: DataFrame, days: int = 14, config: ScoringConf
     stats = with_frame_stats(dated, calendar_frame(days)).withColumns(baseline_columns())
     scored = with_exact_scores(stats, config).withColumns(output_score_columns(config))
     return scored.where(F.col("_w_n") > 0).select(*SCORE_COLUMNS)
+
+
+def peak_by_lookback(daily: DataFrame, lookbacks=(7, 14, 28), config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each user's peak score under several baseline lengths, from one window pass.
+
+    The frames of all lookbacks share the partitioning and order, so Catalyst
+    evaluates them in a single ``Window`` operator after one shuffle; each
+    lookback is then scored by projections over the same rows. A row is scored
+    when it has an earlier row, which does not depend on the lookback.
+    """
+    from dataclasses import replace
+
+    from vigil.operators.baseline import STAT_COLUMNS, row_frame
+
+    df = daily
+    for lb in lookbacks:
+        df = with_frame_stats(df, row_frame(lb)).withColumnsRenamed({c: f"{c}_{lb}" for c in STAT_COLUMNS})
+    for lb in lookbacks:
+        df = df.withColumns({c: F.col(f"{c}_{lb}") for c in STAT_COLUMNS})
+        df = with_exact_scores(df, replace(config, lookback=lb)).withColumnRenamed("_t", f"_t_{lb}") \
+            .drop(*EXACT_SIGNALS)
+    scored = df.where(F.col(f"_w_n_{lookbacks[0]}") > 0)
+    return scored.groupBy("user_id").agg(
+        *[tenths_to_decimal(F.max(f"_t_{lb}")).alias(f"peak_score_{lb}") for lb in lookbacks])

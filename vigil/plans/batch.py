@@ -60,17 +60,9 @@ def calendar_window_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookback_sensitivity(spark: SparkSession, folder: str, lookbacks=(7, 14, 28)) -> DataFrame:
-    """Each user's peak score under baselines of 7, 14 and 28 earlier rows.
-
-    The daily rollup is computed once; the three scorings share its shuffle.
-    """
-    d = daily(spark, folder)
-    out = None
-    for lb in lookbacks:
-        peaks = score(d, replace(DEFAULT_CONFIG, lookback=lb)).groupBy("user_id") \
-            .agg(F.max("threat_score").alias(f"peak_score_{lb}"))
-        out = peaks if out is None else out.join(peaks, "user_id", "full")
-    return out
+    """Each user's peak score under baselines of 7, 14 and 28 earlier rows (one rollup, one window)."""
+    from vigil.operators.scoring import peak_by_lookback
+    return peak_by_lookback(daily(spark, folder), tuple(lookbacks))
 
 
 def baseline_tail(spark: SparkSession, folder: str, rows: int = 14) -> DataFrame:
