@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from vigil.functions.exact import decimal_to_tenths
 
 
-def rolling_alerts(scores: DataFrame, days: int = 7, threshold: int = 40) -> DataFrame:
-    """User-days whose mean score over the last ``days`` calendar days, today included,
-    is strictly above ``threshold``.
+def daily_score_sums(scores: DataFrame) -> DataFrame:
+    """Per user and date (null dates included): score sum and count in tenths, peak, and label."""
+    t = decimal_to_tenths(F.col("threat_score"))
+    return scores.groupBy("user_id", "date").agg(
+        F.sum(t).alias("_s"), F.count(F.lit(1)).alias("_n"), F.max(t).alias("_peak"),
+        F.max("is_insider_threat").alias("_label"))
 
-    Scores are first summed per user and date, then a range window over the
-    day number adds up the user's week; the comparison is on integer tenths.
-    """
-    per_day = scores.where(F.col("date").isNotNull()).groupBy("user_id", "date").agg(
-        F.sum(decimal_to_tenths(F.col("threat_score"))).alias("_s"), F.count(F.lit(1)).alias("_n"))
+
+def alerts_from_sums(per_day: DataFrame, days: int = 7, threshold: int = 40) -> DataFrame:
+    """Rolling alerts from :func:`daily_score_sums`: a range window over the day number."""
     w = Window.partitionBy("user_id").orderBy(F.unix_date(F.col("date"))).rangeBetween(-(days - 1), 0)
-    rolled = per_day.select("user_id", "date", F.sum("_s").over(w).alias("_ws"), F.sum("_n").over(w).alias("_wn"))
+    rolled = per_day.where(F.col("date").isNotNull()).select(
+        "user_id", "date", F.sum("_s").over(w).alias("_ws"), F.sum("_n").over(w).alias("_wn"))
     return rolled.where(F.col("_ws") > F.col("_wn") * (threshold * 10)).select(
         "user_id", "date",
         (F.col("_ws").cast("double") / (F.col("_wn") * 10).cast("double")).alias("rolling_avg_score"),
@@ -26,15 +28,36 @@ def rolling_alerts(scores: DataFrame, days: int = 7, threshold: int = 40) -> Dat
     )
 
 
-def alert_lead_time(alerts: DataFrame, scores: DataFrame, critical: int = 70) -> DataFrame:
-    """Per alerted user: first alert date, first CRITICAL date and the days between."""
-    first_alert = alerts.groupBy("user_id").agg(F.min("date").alias("first_alert_date"))
-    t = decimal_to_tenths(F.col("threat_score"))
-    per_user = scores.groupBy("user_id").agg(
-        F.min(F.when((t >= critical * 10) & F.col("date").isNotNull(), F.col("date"))).alias("first_critical_date"),
-        F.max("is_insider_threat").alias("is_insider_threat"),
+def rolling_alerts(scores: DataFrame, days: int = 7, threshold: int = 40) -> DataFrame:
+    """User-days whose mean score over the last ``days`` calendar days, today included,
+    is strictly above ``threshold``.
+
+    Scores are first summed per user and date, then a range window over the
+    day number adds up the user's week; the comparison is on integer tenths.
+    """
+    return alerts_from_sums(daily_score_sums(scores), days, threshold)
+
+
+def alert_lead_time(scores: DataFrame, critical: int = 70, days: int = 7, threshold: int = 40) -> DataFrame:
+    """Per alerted user: first alert date, first CRITICAL date and the days between.
+
+    One pass: per-(user, date) sums, the rolling window partitioned by user, and
+    a per-user aggregate on the same partitioning (no join, no second shuffle).
+    """
+    per_day = daily_score_sums(scores)
+    dated = F.col("date").isNotNull()
+    w = Window.partitionBy("user_id").orderBy(F.unix_date(F.col("date"))).rangeBetween(-(days - 1), 0)
+    rolled = per_day.select(
+        "user_id", "date", "_peak", "_label",
+        F.sum(F.when(dated, F.col("_s"))).over(w).alias("_ws"),
+        F.sum(F.when(dated, F.col("_n"))).over(w).alias("_wn"))
+    alert = dated & (F.col("_ws") > F.col("_wn") * (threshold * 10))
+    per_user = rolled.groupBy("user_id").agg(
+        F.min(F.when(alert, F.col("date"))).alias("first_alert_date"),
+        F.min(F.when((F.col("_peak") >= critical * 10) & dated, F.col("date"))).alias("first_critical_date"),
+        F.max("_label").alias("is_insider_threat"),
     )
-    return first_alert.join(per_user, "user_id", "left").select(
+    return per_user.where(F.col("first_alert_date").isNotNull()).select(
         "user_id", "first_alert_date", "first_critical_date",
         F.datediff("first_critical_date", "first_alert_date").alias("lead_days"),
         "is_insider_threat",

@@ -53,8 +53,10 @@ def period_uplift(daily: DataFrame, days: int = 30) -> DataFrame:
     """
     dated = daily.where(F.col("date").isNotNull())
     split = F.date_sub(dated.agg(F.max("date")).scalar(), days - 1)
-    after = F.col("date") >= split
-    before = F.col("date") < split
+    # the side of the split is computed once per row, so the subquery appears once in the plan
+    dated = dated.withColumn("_after", F.col("date") >= split)
+    after = F.col("_after")
+    before = ~F.col("_after")
     off = F.col("off_hours_events")
     exfil = F.col("downloads") + F.col("exports")
     per_user = dated.groupBy("user_id").agg(
@@ -161,8 +163,9 @@ def signal_cooccurrence(scores: DataFrame, flagged: int = 40, spike: int = 2) ->
 
 def late_multi_location(daily: DataFrame, days: int = 14) -> DataFrame:
     """Per user: multi-location days among the last ``days`` days of the data."""
-    last = daily.agg(F.max("date")).scalar()
-    in_window = F.col("date").between(F.date_sub(last, days - 1), last)
+    daily = daily.withColumn("_last", daily.agg(F.max("date")).scalar())
+    daily = daily.withColumn("_in", F.col("date").between(F.date_sub(F.col("_last"), days - 1), F.col("_last")))
+    in_window = F.coalesce(F.col("_in"), F.lit(False))
     per_user = daily.groupBy("user_id").agg(
         F.count_if(in_window & (F.col("unique_locations") > 1)).alias("multi_location_days"),
         F.count_if(in_window).alias("active_rows"),

@@ -204,8 +204,7 @@ def rolling_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_lead_time(spark: SparkSession, folder: str) -> DataFrame:
-    s = scores(spark, folder)
-    return alerts.alert_lead_time(alerts.rolling_alerts(s), s)
+    return alerts.alert_lead_time(scores(spark, folder))
 
 
 def calendar_suppression(spark: SparkSession, folder: str) -> DataFrame:
