@@ -182,3 +182,60 @@ def test_scores_do_not_depend_on_input_order(spark):
     a = sorted(map(tuple, threat_scores(user_daily_activity(df)).collect()), key=str)
     b = sorted(map(tuple, threat_scores(user_daily_activity(df.orderBy(F.rand(7)).repartition(5))).collect()), key=str)
     assert a == b
+
+
+def test_key_rule_violations_are_counted(spark):
+    from vigil.operators.quality import key_violations
+    b = LogBuilder().add("U1", "2024-10-01", 10)
+    b.rows.append(b.rows[0])
+    b.rows.append(b.rows[0])
+    b.rows.append((None,) + b.rows[0][1:])
+    b.rows.append((500,) + (None,) + b.rows[0][2:])
+    from pyspark.sql import types as T
+
+    from vigil.sources.schema import ACCESS_LOG_FIELDS
+    nullable = T.StructType([T.StructField(n, t, True) for n, t in ACCESS_LOG_FIELDS])
+    df = spark.createDataFrame(b.rows, nullable)
+    got = {r["rule"]: (r["n_rows"], r["n_keys"]) for r in key_violations(df).collect()}
+    assert got == {"duplicate_log_id": (3, 1), "null_log_id": (1, 0), "null_user_id": (1, 0)}
+
+
+def test_null_label_is_normal_in_separation_and_absent_from_weekly_means(spark):
+    from vigil.operators.reports import population_separation, weekly_escalation
+    b = LogBuilder().add("U1", "2024-10-01", 10, label=None).add("U1", "2024-10-02", 10, label=None)
+    s = scores_of(spark, b)
+    groups = {r["user_group"]: r["user_count"] for r in population_separation(s).collect()}
+    assert groups == {"Normal User": 1}
+    week = weekly_escalation(s).first()
+    assert week["avg_threat_score_insiders"] is None and week["avg_threat_score_normal"] is None
+
+
+def test_week_one_of_two_years_merges(spark):
+    from vigil.operators.reports import weekly_escalation, weekly_escalation_by_year
+    b = LogBuilder()
+    for day in ("2024-12-30", "2024-12-31", "2026-01-01", "2026-01-02"):
+        b.add("U1", day, 10)
+    s = scores_of(spark, b)
+    assert [r["week_number"] for r in weekly_escalation(s).collect()] == [1]
+    assert sorted((r["iso_year"], r["iso_week"]) for r in weekly_escalation_by_year(s).collect()) == [(2025, 1), (2026, 1)]
+
+
+def test_two_locations_half_a_day_apart(spark):
+    from vigil.operators.travel import rapid_location_change
+    b = LogBuilder().add("U1", "2024-10-01", 8).add("U1", "2024-10-02", 8, location="HQ") \
+        .add("U1", "2024-10-02", 20, location="REMOTE")
+    assert by_date(scores_of(spark, b), "multi_location_score")["2024-10-02"] == (D("1.50"),)
+    assert rapid_location_change(b.frame(spark)).count() == 0
+
+
+def test_unscored_columns_do_not_change_scores(spark):
+    a = LogBuilder()
+    c = LogBuilder()
+    for i, (n, off) in enumerate([(3, 0), (5, 1), (2, 0), (9, 2)]):
+        day = f"2024-10-{i + 1:02d}"
+        a.add("U1", day, 10, n=n).add("U1", day, 22, n=off) if off else a.add("U1", day, 10, n=n)
+        c.add("U1", day, 10, n=n, session=99, resource=f"/other/{i}") \
+            .add("U1", day, 22, n=off, session=1) if off else c.add("U1", day, 10, n=n, session=99, resource=f"/o/{i}")
+    sa = by_date(scores_of(spark, a), "threat_score")
+    sc = by_date(scores_of(spark, c), "threat_score")
+    assert sa == sc
