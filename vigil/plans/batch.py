@@ -79,9 +79,12 @@ def flagged_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The 27-column export in score, user, date order (the CSV writer is in :mod:`vigil.sources.export`)."""
-    from vigil.sources.export import export_frame
-    return export_frame(scores(spark, folder))
+    """Write the 27-column export as CSV with a header and return it read back, in score, user, date order."""
+    from vigil.session import new_run_folder
+    from vigil.sources.export import export_frame, read_export_csv, write_export_csv
+    path = f"{new_run_folder(spark, 'score_export')}/export"
+    write_export_csv(export_frame(scores(spark, folder)), path)
+    return export_frame(read_export_csv(spark, path))
 
 
 # --- reports and dashboard datasets ---------------------------------------------------
