@@ -37,7 +37,12 @@ def feed_events(spark: SparkSession, folder: str) -> DataFrame:
 # --- ingest ------------------------------------------------------------------------------
 
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return feedlib.csv_ingest(tables.read_log_feed(spark, folder))
+    """Typed events from the feed, one per log_id; invalid lines go to a quarantine table beside them."""
+    run = new_run_folder(spark, "csv_ingest")
+    feed = tables.read_log_feed(spark, folder)
+    feedlib.ingest_quarantine(feed).write.parquet(f"{run}/quarantine")
+    feedlib.csv_ingest(feed).write.parquet(f"{run}/events")
+    return spark.read.parquet(f"{run}/events")
 
 
 def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,11 +118,19 @@ def daily_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_event_rescore(spark: SparkSession, folder: str) -> DataFrame:
-    """Full re-scores of the users whose history received late feed events."""
+    """Full re-scores of the users whose history received late feed events.
+
+    The score table is built from access_logs, the affected users' rows are
+    replaced by the repair, and the repaired rows are returned from the table.
+    """
+    run = new_run_folder(spark, "late_event_rescore")
+    path = f"{run}/scores"
+    store.create_store(spark, threat_scores(user_daily_activity(tables.read_access_logs(spark, folder))), path)
     feed = tables.read_log_feed(spark, folder)
     extra = feed_events(spark, folder)
     affected = extra.where(F.col("date") < feed_start_date(feed)).select("user_id").distinct()
-    return rescore_users(spark, folder, extra, affected)
+    merged = store.merge_scores(spark, path, rescore_users(spark, folder, extra, affected), replace_users=affected)
+    return merged.join(affected, "user_id", "left_semi").select(*SCORE_COLUMNS)
 
 
 def rescore_users(spark: SparkSession, folder: str, extra: DataFrame, users: DataFrame) -> DataFrame:
