@@ -128,8 +128,10 @@ def tier_distribution(scores: DataFrame, config: ScoringConfig = DEFAULT_CONFIG)
     window over the tier would put all users of a tier into one task.
     """
     keys = ("user_id", "employee_name")
+    # One row per user, read by both branches: checkpointing it to the shared
+    # checkpoint folder computes the scores once instead of once per branch.
     peaks = scores.groupBy(*keys).agg(F.max("threat_score").alias("peak_threat_score")) \
-        .withColumn("peak_severity", peak_severity(F.col("peak_threat_score"), config))
+        .withColumn("peak_severity", peak_severity(F.col("peak_threat_score"), config)).checkpoint()
     per_tier = peaks.groupBy("peak_severity").agg(F.count(F.lit(1)).alias("users_in_tier"))
     return peaks.join(F.broadcast(per_tier), "peak_severity").select(
         *keys, "peak_threat_score", "peak_severity", "users_in_tier")
