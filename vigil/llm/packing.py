@@ -22,6 +22,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from vigil.llm.running import total_before
 from vigil.llm.storage import stored
 from vigil.llm.tokens import default_tokenizer, encoder
+from vigil.llm.words import text_bytes
 
 SEQUENCE_TOKENS = 4096
 RANK_BUCKETS = 4096
@@ -40,13 +41,13 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, most: int = SEQU
                          StructField("ids", BinaryType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode
+        encode = encoder(path).document
         for batch in batches:
             for part in range(0, batch.num_rows, 256):
                 some = batch.slice(part, 256)
                 rows, starts, lengths, totals, ids = [], [], [], [], []
-                for row, text in enumerate(some.column("text")):
-                    tokens = encode(text.as_py())
+                for row, text in enumerate(text_bytes(some.column("text"))):
+                    tokens = encode(text)
                     for at in range(0, len(tokens), 4 * most):
                         piece = tokens[at:at + 4 * most]
                         rows.append(row)

@@ -6,6 +6,8 @@ import os
 
 import numpy as np
 
+from vigil.llm.words import WordMemory
+
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -25,16 +27,15 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class WordEncoder(dict):
-    """Encodes texts word by word and remembers each word's ids.
+class WordEncoder(WordMemory):
+    """Encodes texts word by word.
 
     For vocabularies that lower-case, drop white space and never join tokens across it,
     as ``word_bpe_49k.json`` does: a text's ids are then those of its words, one after
-    the other, and only words not seen before cost a call of the library.
+    the other, and only words not seen before cost a call of the library. Ids are
+    little-endian unsigned 32-bit integers.
     """
 
-    MOST_WORDS = 400_000  # some 80 MB; beyond that the memory starts afresh
-
     def __init__(self, path: str):
         super().__init__()
         from tokenizers import Tokenizer
@@ -42,25 +43,20 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = _byte_letters()
 
-    def __missing__(self, word: str) -> bytes:
-        core = word.rstrip(".,!?;:#$%&*")
+    def code(self, word: bytes) -> bytes:
+        core = word.rstrip(b".,!?;:#$%&*")
         if core and core != word and core.isalnum():
-            ids = self[core] + self[word[len(core):]]
-        elif word.isalpha() and max(word) < "Ā":
+            return self[core] + self[word[len(core):]]
+        text = word.decode("utf-8", "replace")
+        if text.isalpha() and max(text) < "Ā":
             # plain letters need no normalising beyond lower case, which is most of what a call costs
-            spelled = word.lower().encode().decode("latin-1").translate(self.letters)
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) < 100:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        """The text's ids and the end id, as little-endian unsigned 32-bit integers."""
-        if len(self) > self.MOST_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, (text or "").split())) + END_ID.to_bytes(4, "little")
+            spelled = text.lower().encode().decode("latin-1").translate(self.letters)
+            return np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def document(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text, and the end id."""
+        return self.encode(text) + END_ID.to_bytes(4, "little")
 
 
 _encoders: dict[str, WordEncoder] = {}
