@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import language_id, line_rules, mixing, packing, quality_model, simhash, token_files, url_filter
+from vigil.llm import language_id, line_rules, mixing, packing, quality_model, simhash, token_files, url_filter, vector_search
 from vigil.llm.folds import held_out
 from vigil.sources.tables import read_table
 
@@ -57,3 +57,8 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to allow or block each page, by the given rules and else by its path template."""
     return url_filter.judge_urls(read_table(spark, folder, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the highest inner products."""
+    return vector_search.exact_top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
