@@ -111,11 +111,21 @@ def test_label_weight_fit_is_the_likelihood_maximum(spark, folder):
         assert abs(fit[name] - b) <= max(0.001, 0.01 * abs(b)), (name, fit[name], b)
 
 
+def plan_of_scores(spark, folder):
+    return threat_scores(user_daily_activity(tables.read_access_logs(spark, folder)))
+
+
+def test_rollup_shuffles_events_once(spark, folder):
+    rollup = user_daily_activity(tables.read_access_logs(spark, folder))
+    plan = rollup._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
+
+
 def test_flagship_plan_has_one_window_and_no_python(spark, folder):
-    plan = batch.threat_scores(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of_scores(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Window [") + plan.count("Window(") >= 1
     assert "Window" in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    optimized = batch.threat_scores(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    optimized = plan_of_scores(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("Window [") == 1
 
 

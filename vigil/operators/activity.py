@@ -39,7 +39,7 @@ def distinct_events(logs: DataFrame) -> DataFrame:
     return logs.distinct()
 
 
-def user_daily_activity(events: DataFrame, approx_distinct: float | None = None, dedupe: bool = True) -> DataFrame:
+def user_daily_activity(events: DataFrame, sketched: bool = False, dedupe: bool = True) -> DataFrame:
     """Roll unique events up to one row per (user_id, employee_name, department, date, week_number).
 
     Nulls form groups of their own. Counts of scored actions are never null; the
@@ -47,18 +47,18 @@ def user_daily_activity(events: DataFrame, approx_distinct: float | None = None,
     is exact: integer hundredths rounded half away from zero.
 
     ``dedupe=False`` skips the removal of repeated log_ids for inputs known to be
-    unique. ``approx_distinct`` switches the two distinct counts to HyperLogLog++ with the
-    given relative standard deviation, which needs no per-group sets.
+    unique. ``sketched`` estimates the two distinct counts by sketches, which are exact
+    for small sets and stay small for large ones.
     """
     e = events.select(*ROLLUP_INPUT_COLUMNS)
     if dedupe:
-        e = distinct_events(e)
-    if approx_distinct is None:
-        res = F.countDistinct("resource_accessed")
-        loc = F.countDistinct("location")
+        # dealt out by the daily keys, repeats and groups are both found where the rows already are
+        e = distinct_events(e.repartition(*DAILY_KEYS))
+    if sketched:
+        res, loc = (F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, 14)), F.lit(0))
+                    for c in ("resource_accessed", "location"))
     else:
-        res = F.approx_count_distinct("resource_accessed", approx_distinct)
-        loc = F.approx_count_distinct("location", approx_distinct)
+        res, loc = (F.size(F.collect_set(c)).cast("bigint") for c in ("resource_accessed", "location"))
     action = F.col("action_type")
     agg = e.groupBy(*DAILY_KEYS).agg(
         F.count(F.lit(1)).alias("daily_events"),

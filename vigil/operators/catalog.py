@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.operators.activity import distinct_events
-from vigil.operators.joins import join_small
 
 SENSITIVE_LEVELS = ("confidential", "restricted")
 
@@ -21,20 +20,12 @@ def sensitive_category_breadth(events: DataFrame, catalog: DataFrame, levels=SEN
     e = events.select("log_id", "user_id", "resource_accessed", "is_insider_threat")
     if dedupe:
         e = distinct_events(e)
-    users = e.groupBy("user_id").agg(F.max("is_insider_threat").alias("is_insider_threat"))
-    per_resource = e.where(F.col("resource_accessed").isNotNull()) \
-        .groupBy("user_id", "resource_accessed").agg(F.count(F.lit(1)).alias("_c"))
+    per_resource = e.groupBy("user_id", "resource_accessed").agg(
+        F.count(F.lit(1)).alias("_c"), F.max("is_insider_threat").alias("is_insider_threat"))
+    # a path may be entered under several categories; one row per path keeps the counts right
     sensitive = catalog.where(F.col("sensitivity").isin(*levels) & F.col("category").isNotNull()) \
-        .select(F.col("resource_path").alias("resource_accessed"), "category")
-    paths = sensitive.select("resource_accessed").distinct()
-    pairs = sensitive.distinct()
-    n_events = join_small(per_resource, paths, "resource_accessed", "left_semi") \
-        .groupBy("user_id").agg(F.sum("_c").cast("bigint").alias("sensitive_events"))
-    n_categories = join_small(per_resource.select("user_id", "resource_accessed"), pairs, "resource_accessed") \
-        .groupBy("user_id").agg(F.countDistinct("category").alias("sensitive_categories"))
-    return users.join(n_categories, "user_id", "left").join(n_events, "user_id", "left").select(
-        "user_id",
-        F.coalesce(F.col("sensitive_categories"), F.lit(0)).cast("bigint").alias("sensitive_categories"),
-        F.coalesce(F.col("sensitive_events"), F.lit(0)).cast("bigint").alias("sensitive_events"),
-        "is_insider_threat",
-    )
+        .groupBy(F.col("resource_path").alias("resource_accessed")).agg(F.collect_set("category").alias("_categories"))
+    return per_resource.join(sensitive, "resource_accessed", "left").groupBy("user_id").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("_categories")))).cast("bigint").alias("sensitive_categories"),
+        F.coalesce(F.sum(F.when(F.col("_categories").isNotNull(), F.col("_c"))), F.lit(0)).cast("bigint").alias("sensitive_events"),
+        F.max("is_insider_threat").alias("is_insider_threat"))

@@ -226,9 +226,9 @@ def threshold_sweep(scores: DataFrame, step_tenths: int = 1, max_score: int = 10
     bucketed = hist.select(
         F.least(F.col("_peak"), F.lit(top)).alias("_b"), "_ins", "_nor"
     ).groupBy("_b").agg(F.sum("_ins").alias("_ins"), F.sum("_nor").alias("_nor"))
-    # peaks are whole tenths, so peak >= t for grid t equals peak >= ceil to the grid
+    # the highest threshold a peak reaches is the one at or below it
     snapped = bucketed.select(
-        (F.ceil(F.col("_b") / step_tenths) * step_tenths).cast("bigint").alias("_th"), "_ins", "_nor"
+        (F.floor(F.col("_b") / step_tenths) * step_tenths).cast("bigint").alias("_th"), "_ins", "_nor"
     ).groupBy("_th").agg(F.sum("_ins").alias("_ins"), F.sum("_nor").alias("_nor"))
     joined = grid.join(snapped, "_th", "left").fillna(0, ["_ins", "_nor"])
     down = Window.orderBy(F.col("_th").desc()).rowsBetween(Window.unboundedPreceding, 0)

@@ -20,8 +20,8 @@ def label_weight_fit(scores: DataFrame, max_iter: int = 500, tol: float = 1e-12,
 
     MLlib fits the model with distributed gradient passes over the scored days.
     Without a penalty the maximum-likelihood estimate does not exist for
-    separable data; that case, detected as a fit that does not converge or whose
-    coefficients run away, raises :class:`SeparableDataError`.
+    separable data; that case, detected by a fit that parts the labels, does not
+    converge or runs away, raises :class:`SeparableDataError`.
     """
     rows = scores.where(F.col("is_insider_threat").isNotNull()).select(
         *[F.col(s).cast("double").alias(s) for s in SIGNALS],
@@ -33,7 +33,11 @@ def label_weight_fit(scores: DataFrame, max_iter: int = 500, tol: float = 1e-12,
     model = lr.fit(features)
     coefs = [float(model.intercept)] + [float(c) for c in model.coefficients]
     iterations = model.summary.totalIterations
-    if iterations >= max_iter or any(abs(c) > divergence_bound for c in coefs):
+    # If no labelled row lies below another, larger weights always fit better and there is no maximum.
+    margin = sum(F.col(s) * c for s, c in zip(SIGNALS, coefs[1:]))
+    lowest, highest = rows.agg(F.min(F.when(F.col("label") == 1, margin)), F.max(F.when(F.col("label") == 0, margin))).first()
+    separable = lowest is None or highest is None or lowest >= highest
+    if separable or iterations >= max_iter or any(abs(c) > divergence_bound for c in coefs):
         raise SeparableDataError(
             f"logistic fit did not reach a finite maximum (iterations={iterations}, coefficients={coefs})")
     spark = scores.sparkSession

@@ -3,8 +3,8 @@
 Consecutive events of a user are found without putting all of a user's events
 into one task: events are split into (user, time bucket) partitions, neighbours
 inside a bucket come from ``lag``, and the first event of each bucket is paired
-with the last event of the user's previous non-empty bucket from a small
-per-bucket summary. The result equals a ``lag`` over each user's whole history.
+with the last event of the user's previous non-empty bucket among the buckets'
+edges. The result equals a ``lag`` over each user's whole history.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from vigil.functions.calendar import epoch_micros
 from vigil.operators.activity import distinct_events
-from vigil.operators.joins import join_small
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -31,16 +30,15 @@ def consecutive_pairs(events: DataFrame, payload: tuple[str, ...], bucket_second
         "_bucket", F.floor(epoch_micros(F.col("timestamp")) / (bucket_seconds * 1_000_000)).cast("bigint"))
     order = [F.col("timestamp"), F.col("log_id")]
     w = Window.partitionBy("user_id", "_bucket").orderBy(*order)
-    inner = e.select("user_id", *cols, *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols]) \
-        .where(F.col("prev_log_id").isNotNull())
-    ev = F.struct(*[F.col(c) for c in cols])
-    summary = e.groupBy("user_id", "_bucket").agg(F.min(ev).alias("_first"), F.max(ev).alias("_last"))
-    wb = Window.partitionBy("user_id").orderBy("_bucket")
-    edges = summary.select("user_id", "_first", F.lag("_last").over(wb).alias("_prev")) \
-        .where(F.col("_prev").isNotNull())
-    cross = edges.select("user_id", *[F.col(f"_first.{c}").alias(c) for c in cols],
-                         *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in cols])
-    return inner.unionByName(cross)
+    event = F.struct(*cols)
+    placed = e.select("user_id", *cols, F.lag(event).over(w).alias("_prev"), F.lead("log_id").over(w).isNull().alias("_last"))
+    inner = placed.where(F.col("_prev").isNotNull()).select("user_id", *cols, "_prev")
+    # The first and last events of the buckets, at most two rows each, meet per user.
+    edges = placed.where(F.col("_prev").isNull() | F.col("_last")).select(
+        "user_id", *cols, F.col("_prev").isNull().alias("_first"),
+        F.lag(event).over(Window.partitionBy("user_id").orderBy(*order)).alias("_prev"))
+    cross = edges.where(F.col("_first") & F.col("_prev").isNotNull()).select("user_id", *cols, "_prev")
+    return inner.unionByName(cross).select("user_id", *cols, *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in cols])
 
 
 def rapid_location_change(events: DataFrame, max_minutes: int = 60, dedupe: bool = True,
@@ -71,7 +69,7 @@ def impossible_travel(events: DataFrame, sites: DataFrame, min_km: float = 500.0
     """Neighbouring events at mapped sites too far apart for the time between them.
 
     Only events at a registered site with coordinates take part; the register is
-    joined map-side when small. A pair is reported when the sites are more than
+    joined map-side when its measured size allows. A pair is reported when the sites are more than
     ``min_km`` apart and the implied speed exceeds ``max_kmh`` (or no time passed).
     """
     e = events.select("log_id", "user_id", "timestamp", "location")
@@ -79,7 +77,7 @@ def impossible_travel(events: DataFrame, sites: DataFrame, min_km: float = 500.0
         e = distinct_events(e)
     mapped_sites = sites.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()) \
         .select("location", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
-    mapped = join_small(e.where(F.col("timestamp").isNotNull()), mapped_sites, "location")
+    mapped = e.where(F.col("timestamp").isNotNull()).join(mapped_sites, "location")
     pairs = consecutive_pairs(mapped, ("location", "_lat", "_lon"), bucket_seconds)
     dist = great_circle_km(F.col("prev__lat"), F.col("prev__lon"), F.col("_lat"), F.col("_lon"))
     hours = (epoch_micros(F.col("timestamp")) - epoch_micros(F.col("prev_timestamp"))).cast("double") / 3.6e9

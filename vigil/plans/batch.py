@@ -2,8 +2,9 @@
 
 Each function takes a Spark session and the folder holding the tables
 (``access_logs``, ``log_feed``, ``resource_catalog``, ``sites``,
-``dept_calendar``, one Parquet dataset each) and returns the result as a lazy
-DataFrame; nothing runs until the caller asks for rows.
+``dept_calendar``, one Parquet dataset each) and returns the result as a
+DataFrame. The daily rollup and the scores are shared tables: the first job that
+needs them for a log stores them, and all reports read what is stored.
 """
 
 from __future__ import annotations
@@ -19,16 +20,23 @@ from vigil.operators.activity import DAILY_COLUMNS, user_daily_activity as rollu
 from vigil.operators.baseline import rolling_baseline as baseline, user_order
 from vigil.operators.model import label_weight_fit as fit_weights
 from vigil.operators.scoring import calendar_window_scores as calendar_scores, threat_scores as score
+from vigil.plans.shared_tables import input_version, shared_table
 from vigil.sources import tables
 from vigil.sources.schema import EXPORT_COLUMNS
 
 
 def daily(spark: SparkSession, folder: str) -> DataFrame:
-    return rollup(tables.read_access_logs(spark, folder))
+    """The stored daily rollup of access_logs, built on first use."""
+    version = input_version(spark, tables.table_path(folder, "access_logs"))
+    return shared_table(spark, "user_daily_activity", version, lambda: rollup(tables.read_access_logs(spark, folder)))
 
 
 def scores(spark: SparkSession, folder: str, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    return score(daily(spark, folder), config)
+    """Daily scores; those of the default model are stored on first use."""
+    if config != DEFAULT_CONFIG:
+        return score(daily(spark, folder), config)
+    version = input_version(spark, tables.table_path(folder, "access_logs"))
+    return shared_table(spark, "threat_scores", version, lambda: score(daily(spark, folder), config))
 
 
 # --- the scoring pipeline -------------------------------------------------------------
@@ -39,8 +47,8 @@ def user_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily rollup with HyperLogLog++ distinct counts (2% relative standard deviation)."""
-    return rollup(tables.read_access_logs(spark, folder), approx_distinct=0.02)
+    """The daily rollup with sketched distinct counts: exact for small sets, within a few percent for large ones."""
+    return rollup(tables.read_access_logs(spark, folder), sketched=True)
 
 
 def rolling_baseline(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +242,7 @@ def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dataset_profile(tables.read_access_logs(spark, folder), approx_rsd=0.01)
+    return quality.dataset_profile(tables.read_access_logs(spark, folder), approx_rsd=0.004)
 
 
 def time_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,17 +7,14 @@ stored, so later steps read written tables instead of recomputing long lineage.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.config import DEFAULT_CONFIG
 from vigil.operators import quality, reports
 from vigil.operators.activity import user_daily_activity
-from vigil.operators.joins import join_small
 from vigil.operators.scoring import SCORE_COLUMNS, threat_scores
-from vigil.plans import incremental, store, views
+from vigil.plans import batch, incremental, store, views
+from vigil.plans.shared_tables import input_version, shared_table
 from vigil.session import new_run_folder
 from vigil.sources import event_table, export, feed as feedlib, tables
 from vigil.sources.schema import ACCESS_LOG_COLUMNS
@@ -28,10 +25,20 @@ def feed_start_date(feed: DataFrame) -> Column:
     return feed.agg(F.min(F.to_date("received_at"))).scalar()
 
 
+def parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The collector feed with every line's parse, stored on first use."""
+    return shared_table(spark, "parsed_feed", input_version(spark, tables.table_path(folder, "log_feed")),
+                        lambda: feedlib.parse_feed(tables.read_log_feed(spark, folder)))
+
+
 def feed_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed feed events with a date whose log_id is not in access_logs, arrival time dropped."""
-    parsed = feedlib.csv_ingest(tables.read_log_feed(spark, folder)).where(F.col("date").isNotNull())
-    return event_table.unstored(parsed, tables.read_access_logs(spark, folder)).select(*ACCESS_LOG_COLUMNS)
+    """Feed events with a date whose log_id is not in access_logs, arrival time dropped; stored on first use."""
+    def build() -> DataFrame:
+        dated = feedlib.csv_ingest(parsed_feed(spark, folder)).where(F.col("date").isNotNull())
+        return event_table.unstored(dated, tables.read_access_logs(spark, folder)).select(*ACCESS_LOG_COLUMNS)
+
+    paths = [tables.table_path(folder, name) for name in ("access_logs", "log_feed")]
+    return shared_table(spark, "feed_events", input_version(spark, *paths), build)
 
 
 # --- ingest ------------------------------------------------------------------------------
@@ -39,7 +46,7 @@ def feed_events(spark: SparkSession, folder: str) -> DataFrame:
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed events from the feed, one per log_id; invalid lines go to a quarantine table beside them."""
     run = new_run_folder(spark, "csv_ingest")
-    feed = tables.read_log_feed(spark, folder)
+    feed = parsed_feed(spark, folder)
     feedlib.ingest_quarantine(feed).write.parquet(f"{run}/quarantine")
     feedlib.csv_ingest(feed).write.parquet(f"{run}/events")
     return spark.read.parquet(f"{run}/events")
@@ -48,16 +55,16 @@ def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected feed lines, written to a quarantine table and read back."""
     run = new_run_folder(spark, "ingest_quarantine")
-    feedlib.ingest_quarantine(tables.read_log_feed(spark, folder)).write.parquet(f"{run}/quarantine")
+    feedlib.ingest_quarantine(parsed_feed(spark, folder)).write.parquet(f"{run}/quarantine")
     return spark.read.parquet(f"{run}/quarantine")
 
 
 def feed_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return feedlib.feed_quality_summary(tables.read_log_feed(spark, folder))
+    return feedlib.feed_quality_summary(parsed_feed(spark, folder))
 
 
 def feed_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return feedlib.feed_lag_quantiles(tables.read_log_feed(spark, folder))
+    return feedlib.feed_lag_quantiles(parsed_feed(spark, folder))
 
 
 def access_log_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +78,7 @@ def access_log_load(spark: SparkSession, folder: str) -> DataFrame:
 def log_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert accepted feed events into the event table; invalid lines go to the quarantine table."""
     run = new_run_folder(spark, "log_merge")
-    feed = tables.read_log_feed(spark, folder)
+    feed = parsed_feed(spark, folder)
     feedlib.ingest_quarantine(feed).write.parquet(f"{run}/quarantine")
     event_table.load_event_table(spark, tables.read_access_logs(spark, folder), f"{run}/events")
     return event_table.merge_feed_events(spark, feedlib.csv_ingest(feed), f"{run}/events")
@@ -86,7 +93,7 @@ def sql_views(spark: SparkSession, folder: str) -> DataFrame:
 
 def _bootstrap(spark: SparkSession, folder: str, job: str) -> str:
     state = new_run_folder(spark, job)
-    incremental.bootstrap_state(spark, user_daily_activity(tables.read_access_logs(spark, folder)), state)
+    incremental.bootstrap_state(spark, batch.daily(spark, folder), state)
     return state
 
 
@@ -125,7 +132,7 @@ def late_event_rescore(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = new_run_folder(spark, "late_event_rescore")
     path = f"{run}/scores"
-    store.create_store(spark, threat_scores(user_daily_activity(tables.read_access_logs(spark, folder))), path)
+    store.create_store(spark, batch.scores(spark, folder), path)
     feed = tables.read_log_feed(spark, folder)
     extra = feed_events(spark, folder)
     affected = extra.where(F.col("date") < feed_start_date(feed)).select("user_id").distinct()
@@ -135,7 +142,7 @@ def late_event_rescore(spark: SparkSession, folder: str) -> DataFrame:
 
 def rescore_users(spark: SparkSession, folder: str, extra: DataFrame, users: DataFrame) -> DataFrame:
     events = tables.read_access_logs(spark, folder).select(*ACCESS_LOG_COLUMNS).unionByName(extra)
-    mine = join_small(events, users, "user_id", "left_semi")
+    mine = events.join(users, "user_id", "left_semi")
     return threat_scores(user_daily_activity(mine))
 
 
@@ -148,8 +155,8 @@ def score_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = new_run_folder(spark, "score_store_upsert")
     path = f"{run}/scores"
-    history = user_daily_activity(tables.read_access_logs(spark, folder))
-    store.create_store(spark, threat_scores(history), path)
+    history = batch.daily(spark, folder)
+    store.create_store(spark, batch.scores(spark, folder), path)
     state = f"{run}/state"
     incremental.bootstrap_state(spark, history, state)
     new = _new_events(spark, folder, state)
@@ -173,7 +180,7 @@ def nightly_batch(spark: SparkSession, folder: str) -> DataFrame:
     failure produces the same outputs in a new folder and deletes nothing.
     """
     run = new_run_folder(spark, "nightly_batch")
-    feed = tables.read_log_feed(spark, folder)
+    feed = parsed_feed(spark, folder)
     feedlib.ingest_quarantine(feed).write.parquet(f"{run}/quarantine")
     event_table.load_event_table(spark, tables.read_access_logs(spark, folder), f"{run}/events")
     merged = event_table.merge_feed_events(spark, feedlib.csv_ingest(feed), f"{run}/events")

@@ -1,72 +1,72 @@
 """A durable score table kept current by keyed merges.
 
-Each merge writes a new numbered version of the whole table; readers take the
-highest version (and, within it, the newest attempt). A merge never reads and
-writes the same files and never deletes any, so a failed merge leaves the
-previous version intact, and merging the same rows again produces an identical
-version.
+Users are dealt to a fixed number of buckets, and a merge rewrites only the buckets
+whose users it changes, each as a new attempt; readers take the newest attempt of
+every bucket. A merge never reads and writes the same files and never deletes any, so
+a failed merge leaves the table as it was, and merging the same rows again leaves the
+same content.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators.activity import DAILY_KEYS
 from vigil.operators.scoring import SCORE_COLUMNS
-from vigil.sources.attempts import read_keyed, write_keyed
+from vigil.sources.attempts import new_attempt_id, read_keyed
+
+BUCKETS = 64
 
 
-def _versions(spark: SparkSession, path: str) -> DataFrame | None:
-    return read_keyed(spark, path, "version")
+def user_bucket() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
 
 
-def current_version(spark: SparkSession, path: str) -> int | None:
-    v = _versions(spark, path)
-    if v is None:
-        return None
-    return v.agg(F.max("version")).first()[0]
+def _buckets(spark: SparkSession, path: str) -> DataFrame:
+    stored = read_keyed(spark, path, "bucket")
+    if stored is None:
+        raise FileNotFoundError(f"no score table at {path}")
+    return stored.where("live")
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    v = _versions(spark, path)
-    if v is None:
-        raise FileNotFoundError(f"no score table at {path}")
-    return v.where(F.col("version") == v.agg(F.max("version")).scalar()).select(*SCORE_COLUMNS)
+    return _buckets(spark, path).select(*SCORE_COLUMNS)
 
 
-def _write_version(rows: DataFrame, path: str, version: int) -> None:
-    write_keyed(rows.select(*SCORE_COLUMNS), path, "version", version)
+def _write(rows: DataFrame, touched: DataFrame, path: str) -> None:
+    """Store ``rows`` as the whole content of the ``touched`` buckets, which may be left without any."""
+    marks = touched.select("bucket").distinct().withColumn("live", F.lit(False))
+    content = rows.select(*SCORE_COLUMNS, user_bucket(), F.lit(True).alias("live"))
+    (content.unionByName(marks, allowMissingColumns=True).withColumn("attempt", F.lit(new_attempt_id()))
+     .repartition("bucket").write.mode("append").partitionBy("bucket", "attempt").parquet(path))
 
 
 def create_store(spark: SparkSession, scores: DataFrame, path: str) -> DataFrame:
     """Create the table from a full batch run if it does not exist yet."""
-    if current_version(spark, path) is None:
-        _write_version(scores, path, 0)
+    if read_keyed(spark, path, "bucket") is None:
+        _write(scores, spark.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")), path)
     return read_store(spark, path)
 
 
-def _key_match(left: DataFrame, right: DataFrame):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in DAILY_KEYS])
-
-
 def merge_scores(spark: SparkSession, path: str, updates: DataFrame,
                  replace_users: DataFrame | None = None) -> DataFrame:
-    """Merge ``updates`` by the daily key into a new version.
+    """Merge ``updates`` by the daily key.
 
     A stored row whose key appears in ``updates`` is replaced and new keys are
     inserted. With ``replace_users`` (a relation with a user_id column), every
     stored row of those users is dropped first, so rows a repair no longer
     produces disappear. Keys compare null-safely.
     """
-    version = current_version(spark, path)
-    stored = read_store(spark, path)
+    touched = updates.select(user_bucket())
+    if replace_users is not None:
+        touched = touched.union(replace_users.select(user_bucket()))
+    touched = touched.distinct()
+    kept = _buckets(spark, path).join(touched, "bucket", "left_semi").select(*SCORE_COLUMNS)
     if replace_users is not None:
-        stored = stored.join(replace_users.select("user_id").distinct(), "user_id", "left_anti")
-    up = updates.select(*SCORE_COLUMNS)
-    kept = stored.alias("s").join(up.select(*DAILY_KEYS).alias("u"), _key_match(stored.alias("s"), up.alias("u")),
-                                  "left_anti")
-    _write_version(kept.select(*SCORE_COLUMNS).unionByName(up), path, version + 1)
+        kept = kept.join(replace_users.select("user_id").distinct(), "user_id", "left_anti")
+    keys = updates.select(*[F.col(k).alias(f"_{k}") for k in DAILY_KEYS])
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in DAILY_KEYS]
+    kept = kept.join(keys, same, "left_anti")
+    _write(kept.select(*SCORE_COLUMNS).unionByName(updates.select(*SCORE_COLUMNS)), touched, path)
     return read_store(spark, path)

@@ -32,6 +32,7 @@ def read_keyed(spark: SparkSession, base: str, key: str) -> DataFrame | None:
         rows = spark.read.parquet(base)
     except AnalysisException:
         return None
-    # One row per key: adaptive execution broadcasts it once its measured size is known.
-    newest = rows.select(key, "attempt").distinct().groupBy(key).agg(F.max("attempt").alias("attempt"))
+    # From the file listing, since an attempt may have stored no rows. One row per key.
+    files = spark.read.format("binaryFile").load(base)
+    newest = files.groupBy(key).agg(F.max("attempt").alias("attempt"))
     return rows.join(newest, [key, "attempt"], "left_semi").drop("attempt")

@@ -47,22 +47,18 @@ def merge_feed_events(spark: SparkSession, feed_events: DataFrame, path: str) ->
     return insert_new_events(spark, feed_events.select(*ACCESS_LOG_COLUMNS), path)
 
 
-def stored_ids_on_dates(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """log_ids of ``stored`` rows dated on a date (or null date) that ``events`` carry.
+def stored_ids_among(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """log_ids of ``stored`` rows that ``events`` carry too, whatever their dates.
 
-    Copies of an event are identical, so a stored copy of an incoming event has
-    the same date. Restricting the stored side to the incoming dates (a small
-    set) lets a date-partitioned table prune every other partition, instead of
-    scanning all stored log_ids for each batch of new events.
+    The stored side is read for its ids alone and cut down to the incoming ones
+    before anything else is joined to it.
     """
-    dates = events.select("date").distinct()
-    return stored.select("log_id", "date").join(dates, stored["date"].eqNullSafe(dates["date"]), "left_semi") \
-        .select("log_id").where(F.col("log_id").isNotNull())
+    return stored.select("log_id").join(events.select("log_id").distinct(), "log_id", "left_semi")
 
 
 def unstored(feed_events: DataFrame, stored: DataFrame) -> DataFrame:
     """Feed events whose log_id is not among ``stored`` events."""
-    return feed_events.join(stored_ids_on_dates(stored, feed_events), "log_id", "left_anti")
+    return feed_events.join(stored_ids_among(stored, feed_events), "log_id", "left_anti")
 
 
 def declare_event_table(spark: SparkSession, name: str, path: str) -> DataFrame:

@@ -22,15 +22,16 @@ from vigil.sources.schema import ACCESS_LOG_COLUMNS, ACCESS_LOG_FIELDS
 
 HEADER_LINE = ",".join(ACCESS_LOG_COLUMNS)
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# Possessive: a long quoted field is read without going back, and so without a deep stack.
+_FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
 # A whole line of exactly 17 fields.
-_LINE_17 = "^" + _FIELD + ("," + _FIELD) * (len(ACCESS_LOG_COLUMNS) - 1) + "$"
+_LINE_17 = "^" + _FIELD + ("," + _FIELD) * (len(ACCESS_LOG_COLUMNS) - 1) + r"\z"
 # One field, preceded by the start of the line or a comma.
-_EACH_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+_EACH_FIELD = r'(?:^|,)("(?:[^"]|"")*+"|[^,"]*+)'
 
-_INT = r"^[+-]?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_INT = r"^[+-]?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 REASONS = ("header", "field_count", "bad_value")
 
@@ -71,8 +72,11 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     Keeps feed_id, received_at, collector and line. ``reason`` is the first rule a
     line breaks: ``header``, ``field_count`` or ``bad_value``. Field checks run as
     one higher-order expression over the array of fields, so the validity test
-    stays small wherever the optimizer moves it.
+    stays small wherever the optimizer moves it. A feed that was parsed and stored
+    before is returned as it is.
     """
+    if "reason" in feed.columns:
+        return feed
     keep = ["feed_id", "received_at", "collector", "line"]
     line = F.col("line")
     shaped = line.rlike(_LINE_17)
@@ -126,21 +130,21 @@ def feed_quality_summary(feed: DataFrame) -> DataFrame:
     """Per collector and arrival day: lines received, accepted, rejected by reason, and repeats.
 
     A valid line is a repeat when an earlier valid line (by received_at, then
-    feed_id, from any collector) carries the same log_id. The earliest line per
-    log_id is found by a grouped minimum and joined back on (log_id, feed_id),
-    both sides hash-partitioned on log_id.
+    feed_id, from any collector) carries the same log_id. So all valid lines but the
+    earliest of each log_id are repeats; both are counted by collector and day and
+    only the counts are brought together.
     """
     parsed = parse_feed(feed).select("feed_id", "received_at", "collector", "log_id", "reason")
-    valid = parsed.where(F.col("reason").isNull())
-    firsts = valid.groupBy("log_id").agg(F.min(F.struct("received_at", "feed_id")).alias("_m")) \
-        .select("log_id", F.col("_m.feed_id").alias("_first_feed_id"))
-    marked = parsed.join(firsts, "log_id", "left").withColumn(
-        "_repeat", F.col("reason").isNull() & (F.col("feed_id") != F.col("_first_feed_id")))
-    return marked.groupBy("collector", F.to_date("received_at").alias("received_date")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("reason").isNull()).alias("valid"),
+    firsts = parsed.where(F.col("reason").isNull()).groupBy("log_id") \
+        .agg(F.min(F.struct("received_at", "feed_id", "collector")).alias("_m")).select("_m.received_at", "_m.collector")
+    counts = parsed.select("received_at", "collector", "reason", F.lit(0).alias("_first")).unionByName(
+        firsts.withColumns({"reason": F.lit(None).cast("string"), "_first": F.lit(1)}))
+    line = F.col("_first") == 0
+    return counts.groupBy("collector", F.to_date("received_at").alias("received_date")).agg(
+        F.count_if(line).alias("lines"),
+        F.count_if(line & F.col("reason").isNull()).alias("valid"),
         *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS],
-        F.count_if(F.col("_repeat")).alias("repeated"),
+        (F.count_if(line & F.col("reason").isNull()) - F.sum("_first")).alias("repeated"),
     )
 
 

@@ -19,8 +19,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.operators.joins import join_small
-from vigil.sources.event_table import stored_ids_on_dates
+from vigil.sources.event_table import stored_ids_among
 
 ACCEPTED, STORED, REPEAT, LATE = "accepted", "stored", "repeat", "late"
 
@@ -41,7 +40,7 @@ def classify(valid: DataFrame, prev_max, stored_ids: DataFrame, accepted_ids: Da
     """Classify the valid lines of one batch that have a timestamp and a date.
 
     ``prev_max`` is the latest event time of all earlier batches (a Column literal,
-    possibly null); ``stored_ids`` are the stored events (log_id and date) and
+    possibly null); ``stored_ids`` are the stored events (with log_id) and
     ``accepted_ids`` the log_ids already accepted from the feed. Returns the lines with
     ``status`` in accepted / stored / repeat / late.
     """
@@ -60,18 +59,12 @@ def classify(valid: DataFrame, prev_max, stored_ids: DataFrame, accepted_ids: Da
     date_close = points.select("_key", "_query", F.min("_close_pos").over(w).alias("_closed_at")) \
         .where(F.col("_query")).select(F.col("_key").alias("date"), "_closed_at")
     prev_closed = closed_through(prev_max, delay)
-    lines = join_small(cand, date_close, "date", "left").withColumn(
+    lines = cand.join(date_close, "date", "left").withColumn(
         "_late",
         F.coalesce(F.col("date") <= prev_closed, F.lit(False))
         | F.coalesce(F.col("_closed_at") < F.col("_pos"), F.lit(False)))
-    # The batch's own log_ids probe the large id sets map-side, so the stored
-    # tables are scanned (one column, only on the batch's dates) but never shuffled.
-    batch_ids = cand.select("log_id").distinct()
-    n_ids = batch_ids.count()
-    hit_stored = join_small(stored_ids_on_dates(stored_ids, cand), batch_ids, "log_id", "left_semi",
-                            small_rows=n_ids).distinct().withColumn("_stored", F.lit(True))
-    hit_before = join_small(accepted_ids.select("log_id"), batch_ids, "log_id", "left_semi",
-                            small_rows=n_ids).distinct().withColumn("_before", F.lit(True))
+    hit_stored = stored_ids_among(stored_ids, cand).distinct().withColumn("_stored", F.lit(True))
+    hit_before = stored_ids_among(accepted_ids, cand).distinct().withColumn("_before", F.lit(True))
     lines = lines.join(hit_stored, "log_id", "left").join(hit_before, "log_id", "left")
     open_lines = lines.where(F.col("_stored").isNull() & F.col("_before").isNull())
     first_ok = open_lines.where(~F.col("_late")).groupBy("log_id").agg(F.min("_pos").alias("_first_ok"))

@@ -22,9 +22,9 @@ readers take the newest, and a restarted query continues from its checkpoint.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.config import DEFAULT_CONFIG, ScoringConfig
@@ -59,6 +59,11 @@ def _write(df: DataFrame, path: str, batch_id: int) -> None:
     write_keyed(df, path, "batch_id", batch_id)
 
 
+def wall_clock(time: datetime | None) -> Column:
+    """A time without a zone as a column; passed as text, since a literal would be read in the driver's zone."""
+    return F.lit(None if time is None else time.isoformat(" ")).cast("timestamp_ntz")
+
+
 class FeedScorer:
     """The per-batch work of the streaming scorer, bound to its history and state folder."""
 
@@ -85,7 +90,7 @@ class FeedScorer:
                .select("feed_id", "received_at", "collector", "line", "reason"), f"{self.state}/quarantine", batch_id)
         valid = parsed.where(F.col("reason").isNull()).drop("reason", "line")
         prev_max = self._prev_max(spark, batch_id)
-        prev_lit = F.lit(prev_max).cast("timestamp_ntz")
+        prev_lit = wall_clock(prev_max)
         accepted_before = _before(spark, f"{self.state}/accepted", batch_id)
         if accepted_before is None:
             accepted_before = spark.createDataFrame([], "log_id bigint")
@@ -102,7 +107,7 @@ class FeedScorer:
         parsed.unpersist()
         if new_max is None:
             return
-        self._score_closed(spark, batch_id, prev_lit, F.lit(new_max).cast("timestamp_ntz"))
+        self._score_closed(spark, batch_id, prev_lit, wall_clock(new_max))
 
     def _score_closed(self, spark: SparkSession, batch_id: int, prev_lit, new_lit) -> None:
         old_end = closed_through(prev_lit, self.delay)
