@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.config import DEFAULT_CONFIG, ScoringConfig
-from vigil.operators import alerts, catalog, findings, quality, reports, travel
+from vigil.operators import alerts, catalog, findings, investigations, quality, reports, travel
 from vigil.operators.activity import DAILY_COLUMNS, user_daily_activity as rollup
 from vigil.operators.baseline import rolling_baseline as baseline, user_order
 from vigil.operators.model import label_weight_fit as fit_weights
@@ -196,6 +196,17 @@ def sensitive_category_breadth(spark: SparkSession, folder: str) -> DataFrame:
                                               tables.read_resource_catalog(spark, folder))
 
 
+def drift_onset(spark: SparkSession, folder: str) -> DataFrame:
+    """When each user's scores shifted upwards, and how long before the first HIGH day."""
+    return investigations.drift_onset(scores(spark, folder))
+
+
+def quarterly_access_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensitive categories per user and quarter, and how common each is in the user's role."""
+    return investigations.quarterly_access_review(tables.read_access_logs(spark, folder),
+                                                  tables.read_resource_catalog(spark, folder))
+
+
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return findings.threshold_sweep(scores(spark, folder))
 

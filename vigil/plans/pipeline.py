@@ -7,15 +7,16 @@ stored, so later steps read written tables instead of recomputing long lineage.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import quality, reports
-from vigil.operators.activity import user_daily_activity
+from vigil.operators import investigations, quality, reports
+from vigil.operators.activity import distinct_events, user_daily_activity
 from vigil.operators.scoring import SCORE_COLUMNS, threat_scores
 from vigil.plans import batch, incremental, store, views
 from vigil.plans.shared_tables import input_version, shared_table
-from vigil.session import new_run_folder
+from vigil.session import new_run_folder, shared_root
 from vigil.sources import event_table, export, feed as feedlib, tables
 from vigil.sources.schema import ACCESS_LOG_COLUMNS
 
@@ -191,3 +192,23 @@ def nightly_batch(spark: SparkSession, folder: str) -> DataFrame:
                          ("weekly_escalation", reports.weekly_escalation)):
         report(scored).write.parquet(f"{run}/reports/{name}")
     return export.export_frame(spark.read.parquet(f"{run}/scores"))
+
+
+def evidence_package(spark: SparkSession, folder: str) -> DataFrame:
+    """Preserve every event of users who reached CRITICAL, with its feed line and digest, in a lasting table.
+
+    The table belongs to the access log it was started from. Runs add events that are not
+    in it and never change or remove one, so a rerun adds nothing.
+    """
+    logs = distinct_events(tables.read_access_logs(spark, folder))
+    lines = feedlib.first_copies(feedlib.valid_lines(parsed_feed(spark, folder))).drop("received_at")
+    events = logs.withColumn("feed_id", F.lit(None).cast("bigint")).unionByName(event_table.unstored(lines, logs))
+    scored = threat_scores(user_daily_activity(events, dedupe=False))
+    found = investigations.critical_evidence(events, scored).select(*ACCESS_LOG_COLUMNS, "feed_id", "digest")
+    path = f"{shared_root(spark)}/vigil/evidence/{input_version(spark, tables.table_path(folder, 'access_logs'))}"
+    try:
+        found = event_table.unstored(found, spark.read.schema(found.schema).parquet(path))
+    except AnalysisException:  # the first run
+        pass
+    found.write.mode("append").parquet(path)
+    return spark.read.schema(found.schema).parquet(path).select(*ACCESS_LOG_COLUMNS, "feed_id", "digest")
