@@ -1,8 +1,9 @@
 """Jobs that ingest the collector feed, maintain stored tables and score incrementally.
 
-Every job writes its tables into a fresh run folder under the session's shared
-checkpoint folder (``spark.checkpoint.dir``) and returns a DataFrame over what it
-stored, so later steps read written tables instead of recomputing long lineage.
+The merged event table, the parsed feed and the history they build on are shared
+tables (:mod:`vigil.plans.shared_tables`): made once and read by later runs. What
+belongs to one run goes into a fresh folder under the session's shared checkpoint
+folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from vigil.operators import investigations, quality, reports
 from vigil.operators.activity import distinct_events, user_daily_activity
 from vigil.operators.scoring import SCORE_COLUMNS, threat_scores
 from vigil.plans import batch, incremental, store, views
-from vigil.plans.shared_tables import input_version, shared_table
+from vigil.plans.shared_tables import input_version, shared_folder, shared_table
 from vigil.session import new_run_folder, shared_root
 from vigil.sources import event_table, export, feed as feedlib, tables
 from vigil.sources.schema import ACCESS_LOG_COLUMNS
@@ -76,13 +77,19 @@ def access_log_load(spark: SparkSession, folder: str) -> DataFrame:
     return event_table.load_event_table(spark, logs, f"{run}/events")
 
 
+def merged_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The lasting event table: loaded from access_logs once, then given the feed events it has not got."""
+    path = shared_folder(spark, "merged_events", input_version(spark, tables.table_path(folder, "access_logs")),
+                         lambda path: event_table.load_event_table(spark, tables.read_access_logs(spark, folder), path))
+    return event_table.merge_feed_events(spark, feedlib.csv_ingest(parsed_feed(spark, folder)), path)
+
+
 def log_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert accepted feed events into the event table; invalid lines go to the quarantine table."""
     run = new_run_folder(spark, "log_merge")
     feed = parsed_feed(spark, folder)
     feedlib.ingest_quarantine(feed).write.parquet(f"{run}/quarantine")
-    event_table.load_event_table(spark, tables.read_access_logs(spark, folder), f"{run}/events")
-    return event_table.merge_feed_events(spark, feedlib.csv_ingest(feed), f"{run}/events")
+    return merged_events(spark, folder)
 
 
 def sql_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,14 +184,13 @@ def score_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def nightly_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the feed, merge it into the event table, rescore, export and refresh three reports.
 
-    Every step writes its output table into a fresh run folder, so a rerun after a
-    failure produces the same outputs in a new folder and deletes nothing.
+    The event table lasts and only grows. The other steps write into a fresh run folder,
+    so a rerun after a failure produces the same outputs there and deletes nothing.
     """
     run = new_run_folder(spark, "nightly_batch")
     feed = parsed_feed(spark, folder)
     feedlib.ingest_quarantine(feed).write.parquet(f"{run}/quarantine")
-    event_table.load_event_table(spark, tables.read_access_logs(spark, folder), f"{run}/events")
-    merged = event_table.merge_feed_events(spark, feedlib.csv_ingest(feed), f"{run}/events")
+    merged = merged_events(spark, folder)
     threat_scores(user_daily_activity(merged, dedupe=False)).write.parquet(f"{run}/scores")
     scored = spark.read.parquet(f"{run}/scores")
     export.write_export_csv(export.export_frame(scored), f"{run}/export")

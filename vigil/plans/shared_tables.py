@@ -35,13 +35,18 @@ def finished_attempt(spark: SparkSession, base: str) -> str | None:
         return None
 
 
-def shared_table(spark: SparkSession, name: str, version: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table ``name`` of ``version``, built by ``build`` if no run has finished it yet."""
+def shared_folder(spark: SparkSession, name: str, version: str, fill: Callable[[str], object]) -> str:
+    """The folder of table ``name`` of ``version``, filled by ``fill`` if no run has finished it yet."""
     base = f"{shared_root(spark)}/vigil/tables/{name}/{version}"
     attempt = finished_attempt(spark, base)
     if attempt is None:
         attempt = new_attempt_id()
-        build().write.parquet(f"{base}/{attempt}")
+        fill(f"{base}/{attempt}")
         spark.createDataFrame([(attempt,)], "attempt string").write.mode("append").parquet(f"{base}/finished")
         attempt = finished_attempt(spark, base)
-    return spark.read.parquet(f"{base}/{attempt}")
+    return f"{base}/{attempt}"
+
+
+def shared_table(spark: SparkSession, name: str, version: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name`` of ``version``, built by ``build`` if no run has finished it yet."""
+    return spark.read.parquet(shared_folder(spark, name, version, lambda path: build().write.parquet(path)))
