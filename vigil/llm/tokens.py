@@ -44,13 +44,17 @@ class WordEncoder(WordMemory):
         self.letters = _byte_letters()
 
     def code(self, word: bytes) -> bytes:
-        core = word.rstrip(b".,!?;:#$%&*")
-        if core and core != word and core.isalnum():
-            return self[core] + self[word[len(core):]]
         text = word.decode("utf-8", "replace")
+        core = text.rstrip(".,!?;:#$%&*")
+        if core != text and "A" <= core[-1:] < "Ā" and core[-1].isalpha():  # marks after a letter are tokens of their own
+            size = len(core.encode())
+            return self[word[:size]] + self[word[size:]]
         if text.isalpha() and max(text) < "Ā":
-            # plain letters need no normalising beyond lower case, which is most of what a call costs
-            spelled = text.lower().encode().decode("latin-1").translate(self.letters)
+            lower = text.lower()
+            if lower != text:
+                return self[lower.encode()]
+            # plain letters need no more normalising, which is most of what a call costs
+            spelled = word.decode("latin-1").translate(self.letters)
             return np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 

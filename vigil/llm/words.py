@@ -32,21 +32,29 @@ class WordMemory(dict):
     """Turns texts into codes word by word, and works each word out only when it is new.
 
     Subclasses give a word's codes as bytes in ``code``; a text's codes are those of its
-    words, one after the other.
+    words, one after the other. Memory is bounded: when it is full, words are kept only
+    if they come again before it is full the next time.
     """
 
-    MOST_WORDS = 400_000  # some 80 MB; beyond that the memory starts afresh
+    MOST_WORDS = 400_000  # some 80 MB, and as much for those that may go
+
+    def __init__(self):
+        super().__init__()
+        self.older: dict[bytes, bytes] = {}
 
     def code(self, word: bytes) -> bytes:
         raise NotImplementedError
 
     def __missing__(self, word: bytes) -> bytes:
-        codes = self.code(word)
+        codes = self.older.get(word)
+        if codes is None:
+            codes = self.code(word)
         if len(word) < 100:
             self[word] = codes
         return codes
 
     def encode(self, text: bytes) -> bytes:
         if len(self) > self.MOST_WORDS:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.split()))
