@@ -8,14 +8,24 @@ them.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error if none is configured."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder.
+
+    A session on one machine gets a temporary folder if none is configured; on a cluster
+    that is an error.
+    """
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not base and re.fullmatch(r"local(\[[^]]*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="vigil-"))
+        base = context.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
     return base.rstrip("/")
