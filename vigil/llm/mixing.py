@@ -98,7 +98,8 @@ def plan_mix(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), share: floa
 
 def with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """``docs`` (measured) with their source's plan and ``_part``, the words the partial epoch takes."""
-    plan = plan.withColumnRenamed("source", "_source")
+    # Stored, its size is known before the join is planned, and texts stay where they are if it is small.
+    plan = stored(plan.withColumnRenamed("source", "_source"), "mix_plan")
     part = (F.when(F.col("_key") < F.col("last_key"), F.col("_size"))
             .when(F.col("_key") == F.col("last_key"), F.least("_size", "last_words")).otherwise(F.lit(0)))
     return docs.join(plan, docs["source"].eqNullSafe(plan["_source"])).drop("_source").withColumn("_part", part)
