@@ -163,7 +163,9 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
             yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array([m.tolist() for f in found for m in f])],
                                              names=["quality", "means"])
 
-    rows = (docs.select("doc_id", "text").join(ids, "doc_id").select(F.col("quality").cast("int"), "text")
+    # The sample is small by its parameter. An id that repeats gives one text.
+    sample = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"])
+    rows = (sample.select(F.col("quality").cast("int"), "text")
             .mapInArrow(means, "quality int, means array<double>").collect())  # sample_docs rows
     rows.sort()
     if not rows:
