@@ -39,6 +39,7 @@ class WordCodes(WordMemory):
     """Words as vocabulary numbers: one for each run of letters, digits or marks, and one for capitals."""
 
     CAPITALS, DIGITS = 0, 1
+    MOST_WORDS = 150_000  # a new word costs little here
 
     def code(self, word: bytes) -> bytes:
         codes = []
@@ -78,7 +79,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         places, signs = index_vectors()
         total = np.zeros(WORDS * SIZE)
         for batch in batches:
-            for _, codes, lengths in word_codes(batch.column("text"), WORDS * SIZE):
+            for _, codes, lengths in word_codes(batch.column("text"), WORDS * SIZE // 2):
                 document = np.repeat(np.arange(len(lengths)), lengths)
                 together = document[1:] == document[:-1]
                 left, right = codes[:-1][together], codes[1:][together]
