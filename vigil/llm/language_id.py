@@ -117,6 +117,8 @@ def sample_features(docs: DataFrame, most: int) -> list:
     by_chance = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = (docs.select("lang", "doc_id").withColumn("_n", F.row_number().over(by_chance))
            .where(F.col("_n") <= max(20, most // languages)).select("doc_id").distinct())
+    # The sample is small by its parameter. An id that repeats gives one text.
+    sample = docs.join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +130,7 @@ def sample_features(docs: DataFrame, most: int) -> list:
                 [batch.column("lang"), pa.array([f for f, _ in found], pa.list_(pa.int32())),
                  pa.array([c for _, c in found], pa.list_(pa.int64()))], names=["lang", "features", "counts"])
 
-    return (docs.join(ids, "doc_id").select("lang", "text")
+    return (sample.select("lang", "text")
             .mapInArrow(count, "lang string, features array<int>, counts array<long>").collect())
 
 
