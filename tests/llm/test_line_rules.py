@@ -47,6 +47,22 @@ def test_boilerplate_goes_and_copies_stay(spark):
         assert r["n_chars"] == len(r["text"])
 
 
+def test_blocks_of_lines_go_and_edited_copies_stay(spark):
+    rng = random.Random(5)
+    header, footer = ([sentence(rng, 6) for _ in range(3)] for _ in range(2))
+    own = [[sentence(rng, 70), sentence(rng, 40)] for _ in range(30)]
+    texts = ["\n".join([*header, *lines, *footer]) for lines in own]
+    original = [sentence(rng, 75), sentence(rng, 75)]
+    for _ in range(300):  # each with a word or two replaced
+        words = [line.split() for line in original]
+        for _ in range(rng.randint(1, 2)):
+            rng.choice(words)[rng.randrange(75)] = sentence(rng, 1)
+        texts.append("\n".join(map(" ".join, words)))
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t), "t", 1, "r") for i, t in enumerate(texts)], DOCS)
+    found = {r["doc_id"]: r["text"] for r in cleaned_documents(docs).collect()}
+    assert found == {i: "\n".join(own[i]) if i < 30 else t for i, t in enumerate(texts)}
+
+
 def test_odd_rows_all_come_back(spark):
     rows = documents()
     found = judge(spark.createDataFrame(rows, DOCS)).collect()

@@ -1,10 +1,10 @@
 """Quality rules for documents: simple text counts, and lines that a host repeats across its documents.
 
 A host's boilerplate is found by hashing normalised lines and counting the distinct
-documents that hold them. Copies of one document are no sign of boilerplate, however
-many there are, so equal texts count once, and most documents must hold the line
-beside a line of their own. Lines above the limit are removed; a document that loses
-most of its words that way is rejected.
+documents that hold them. Copies of one document, exact or edited, are no sign of
+boilerplate, however many there are: only documents whose SimHash fingerprints differ
+clearly from each other's count. Lines above the limit are removed; a document that
+loses most of its words that way is rejected.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from vigil.llm.simhash import fingerprint
 from vigil.llm.storage import stored
 from vigil.llm.words import text_bytes
 
@@ -26,11 +27,12 @@ SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5  # of a document's words, in 3-word windows that recur in it
 MOST_DOCUMENTS = 20  # of a host, that may hold a line
-LEAST_CONTEXTS = 0.8  # distinct neighbouring lines per document that holds the line
+COPY_BITS = 12  # of 64, in which the fingerprints of a text and its edited copy may differ
+COPY_PARTS = 64  # in which the documents that hold a line are compared before the rest meet
 LEAST_LEFT = 0.5  # of a document's words, after frequent lines are removed
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_LINE = StructType([StructField(name, LongType()) for name in ("line", "words", "beside")])
+_LINE = StructType([StructField(name, LongType()) for name in ("line", "words")])
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -61,24 +63,21 @@ def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def line_hashes(text: bytes) -> list[tuple[int, int, int]]:
-    """(hash, words, hash of the line beside it) of each line with a word, normalised by case, digits and white space."""
+def line_hashes(text: bytes) -> list[tuple[int, int]]:
+    """(hash, words) of each line with a word, normalised by case, digits and white space."""
     split = [line.split() for line in text.lower().translate(_DIGITS).split(b"\n")]
-    lines = [(xxhash.xxh64_intdigest(b" ".join(words)) >> 1, len(words)) for words in split if words]
-    # the line after it, or before the last one
-    beside = [h for h, _ in lines[1:]] + [h for h, _ in lines[-2:-1]] + [0]
-    return [(line, n, b) for (line, n), b in zip(lines, beside)]
+    return [(xxhash.xxh64_intdigest(b" ".join(words)) >> 1, len(words)) for words in split if words]
 
 
 _DIGITS = bytes.maketrans(b"123456789", b"000000000")
 
 
 def measured_lines(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: doc_id, host, text_hash, the text counts, and ``lines``."""
+    """Per row of ``docs``: doc_id, host, text_hash, the text counts, ``fingerprint`` and ``lines``."""
     schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType),
                          StructField("host", docs.schema["source"].dataType), StructField("text_hash", LongType()),
-                         *(StructField(name, LongType()) for name in COUNTS), StructField("lines", ArrayType(_LINE))])
-    line_type = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64()), ("beside", pa.int64())]))
+                         *(StructField(name, LongType()) for name in (*COUNTS, "fingerprint")), StructField("lines", ArrayType(_LINE))])
+    line_type = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -86,13 +85,14 @@ def measured_lines(docs: DataFrame) -> DataFrame:
                 batch = whole.slice(at, 1000)
                 texts = list(text_bytes(batch.column("text")))
                 counts = np.array([text_counts(t) for t in texts], np.int64).T
+                prints = np.fromiter(map(fingerprint, texts), np.uint64, len(texts)).view(np.int64)
                 lines = [line_hashes(t) for t in texts]
-                flat = np.array([line for of_text in lines for line in of_text], np.int64).reshape(-1, 3).T
-                items = pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(x)) for x in flat], names=["line", "words", "beside"])
+                flat = np.array([line for of_text in lines for line in of_text], np.int64).reshape(-1, 2).T
+                items = pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(x)) for x in flat], names=["line", "words"])
                 offsets = pa.array(np.cumsum([0, *map(len, lines)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), batch.column("host"), batch.column("text_hash"),
-                     *(pa.array(np.ascontiguousarray(c)) for c in counts),
+                     *(pa.array(np.ascontiguousarray(c)) for c in counts), pa.array(prints),
                      pa.ListArray.from_arrays(offsets, items).cast(line_type)], names=schema.names)
 
     return docs.select("doc_id", F.col("source").alias("host"), text_hash().alias("text_hash"), "text").mapInArrow(count, schema)
@@ -102,15 +102,30 @@ def text_hash():
     return F.when(F.col("text").isNotNull(), F.xxhash64("text"))
 
 
+def unlike(prints: Column, most: int) -> Column:
+    """Fingerprints from an array that all differ in over ``COPY_BITS`` bits; ``most`` + 1 of them are enough."""
+    def add(found: Column, new: Column) -> Column:
+        copy = F.exists(found, lambda old: F.bit_count(old.bitwiseXOR(new)) <= COPY_BITS)
+        return F.when((F.size(found) > most) | copy, found).otherwise(F.concat(found, F.array(new)))
+
+    return F.aggregate(F.array_sort(prints), F.array().cast("array<bigint>"), add)
+
+
 def frequent_lines(measured: DataFrame, most_documents: int = MOST_DOCUMENTS) -> DataFrame:
-    """The lines (host, line) that too many different documents of a host hold."""
-    # One row per host, line and distinct text; then one per neighbour; every sum starts in the map tasks.
-    texts = (measured.select("host", "text_hash", F.explode("lines").alias("l"))
-             .groupBy("host", "text_hash", "l.line").agg(F.min("l.beside").alias("beside")))
-    contexts = texts.groupBy("host", "line", "beside").agg(F.count("*").alias("texts"))
-    return (contexts.groupBy("host", "line").agg(F.sum("texts").alias("texts"), F.count("*").alias("contexts"))
-            .where((F.col("texts") > most_documents) & (F.col("contexts") >= LEAST_CONTEXTS * F.col("texts")))
-            .select("host", "line"))
+    """The lines (host, line) that too many documents of a host hold which are no copies of each other.
+
+    Documents that consist almost wholly of the same lines can't be told from copies.
+    """
+    held = measured.select("host", "fingerprint", F.explode("lines.line").alias("line"))
+    # Few lines have many fingerprints; only theirs are compared.
+    often = (held.distinct().groupBy(F.col("host").alias("_host"), F.col("line").alias("_line")).count()
+             .where(F.col("count") > most_documents))
+    part = F.pmod(F.xxhash64("fingerprint"), F.lit(COPY_PARTS))
+    parts = (held.join(often, (F.col("line") == F.col("_line")) & F.col("host").eqNullSafe(F.col("_host")), "left_semi")
+             .groupBy("host", "line", part.alias("part")).agg(F.collect_set("fingerprint").alias("prints"))
+             .select("host", "line", unlike(F.col("prints"), most_documents).alias("prints")))
+    return (parts.groupBy("host", "line").agg(F.flatten(F.collect_list("prints")).alias("prints"))
+            .where(F.size(unlike(F.col("prints"), most_documents)) > most_documents).select("host", "line"))
 
 
 def judge(docs: DataFrame, most_documents: int = MOST_DOCUMENTS) -> DataFrame:
@@ -158,4 +173,4 @@ def cleaned_documents(docs: DataFrame, most_documents: int = MOST_DOCUMENTS) ->
 def without_lines(text: str, removed: set[int]) -> str:
     """The text without the lines whose hashes are in ``removed``."""
     lines = text.split("\n")
-    return "\n".join(line for line in lines if not {h for h, _, _ in line_hashes(line.encode())} & removed)
+    return "\n".join(line for line in lines if not {h for h, _ in line_hashes(line.encode())} & removed)
