@@ -72,6 +72,14 @@ def test_histogram_packing_places_every_length():
     assert len(set(zip(sequence.tolist(), offset.tolist()))) == 1000
 
 
+def test_new_sequences_are_filled_with_pieces_of_one_length():
+    for counts, sequences in (({100: 40}, 1), ({100: 41}, 2), ({1500: 1_000_000, 200: 2_000_000}, 500_000), ({4096: 7, 1: 4097}, 9)):
+        patterns = pack_histogram(counts, 4096)
+        assert sum(uses for uses, _ in patterns) == sequences
+        assert all(sum(lengths) <= 4096 for _, lengths in patterns)
+        assert {n: sum(uses * lengths.count(n) for uses, lengths in patterns) for n in counts} == counts
+
+
 def test_token_files_read_back(spark, tokenizer):
     rows = documents()
     shards = stored(token_files(spark.createDataFrame(rows, DOCS), PATH, shard_tokens=3000), "test_token_files")

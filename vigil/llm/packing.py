@@ -76,7 +76,11 @@ def pack_histogram(counts: dict[int, int], most: int) -> list[tuple[int, list[in
         while left:
             room = max(by_room, default=0)
             if room < length:
-                by_room[most - length].append((left, [length]))
+                # new sequences hold as many pieces of this length as fit, and the last one what is left
+                full, rest = divmod(left, most // length)
+                for uses, pieces in ((full, most // length), (min(rest, 1), rest)):
+                    if uses:
+                        by_room[most - pieces * length].append((uses, [length] * pieces))
                 break
             uses, pattern = by_room[room].pop()
             if not by_room[room]:
