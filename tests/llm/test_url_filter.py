@@ -43,5 +43,14 @@ def test_a_template_is_rejected_by_its_labelled_pages(spark):
     assert {found[i]["verdict"] for i in range(100, 300)} == {"allow"}
 
 
+@pytest.mark.parametrize("pages", [4, 12])
+def test_blocked_sections_say_nothing_about_the_others(spark, pages):
+    sections = ["es", "fr", *(f"part{i}" for i in range(58))]
+    found = judged(spark, [f"http://a.net/{s}/{i}" for s in sections for i in range(pages)])
+    assert [found[i]["verdict"] for i in range(60 * pages)] == ["block"] * 2 * pages + ["allow"] * 58 * pages
+    if pages >= 10:
+        assert {r["template"] for r in found.values()} == {f"/{s}/*" for s in sections}
+
+
 def test_no_pages(spark):
     assert judged(spark, []) == {}

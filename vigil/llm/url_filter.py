@@ -1,7 +1,9 @@
 """URL filters: given rules first, then a verdict by path template.
 
-Each host has a tree of path templates. A segment that few of its parent's pages take
-is a variable and becomes a wildcard, so numbered pages share one template. Templates
+Each host has a tree of path templates. A segment with few pages of its own is a
+variable and becomes a wildcard, so numbered pages share one template. A segment stays
+apart if it leads to many different pages, or if rules decide its pages but not most of
+its siblings' in the same way: its labels then say nothing about them. Templates
 of like shape whose labelled pages speak alike are merged. The pages that a rule
 decides are the labels; a template is rejected if too few of its labelled pages are
 allowed, smoothed so that a few labels prove little.
@@ -35,8 +37,9 @@ RULES = (
 )
 
 DEPTH = 4  # segments of a path that tell templates apart; what follows is one wildcard
-LEAST_SHARE = 0.02  # of its parent's pages, for a segment to be a branch of its own
-LEAST_PAGES = 3
+SECTION_PATHS = 10  # different paths below a segment that make it a branch of its own, however many siblings it has
+LEAST_SHARE = 0.02  # of its parent's pages, which make a segment with fewer paths a branch too
+LEAST_PAGES = 3  # of any branch
 LEAST_LABELS = 5  # for a template to be compared with others of its shape
 UNLIKE = 2.0  # standard errors between a template's purity and its shape's that keep it apart
 PRIOR_PURITY, PRIOR_LABELS = 0.9, 5.0
@@ -60,19 +63,27 @@ def matched_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def with_templates(pages: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """``pages`` (host, path) with ``template`` and ``shape``, the template with every branch name left out."""
+    """``pages`` (host, path, label) with ``template`` and ``shape``, the template with every branch name left out."""
     pages = (pages.withColumn("_segments", F.split(F.regexp_replace("path", "^/", ""), "/"))
              .withColumn("template", F.lit("")).withColumn("shape", F.lit("")))
     for level in range(depth):
         # each level reads the last one three times
         pages = stored(pages.withColumn("_segment", F.get("_segments", F.lit(level))), "url_templates")
         there = pages.where("_segment is not null")
-        totals = there.groupBy("host", "template").agg(F.count("*").alias("_of"))
-        # at most 1 / LEAST_SHARE branches are left of each parent
-        branches = (there.groupBy("host", "template", "_segment").agg(F.count("*").alias("_pages"))
-                    .where(F.col("_pages") >= LEAST_PAGES).join(totals, ["host", "template"])
-                    .where(F.col("_pages") >= LEAST_SHARE * F.col("_of"))
-                    .select("host", "template", "_segment", F.lit(True).alias("_branch")))
+        # Paths are counted in two steps, so that no task gets all pages of a segment.
+        paths = (there.groupBy("host", "template", "_segment", F.xxhash64("path").alias("_path"))
+                 .agg(F.count("*").alias("_pages"), F.count_if(F.col("label") == 1).alias("_good"),
+                      F.count_if(F.col("label") == 0).alias("_bad")))
+        sums = [F.sum(c).alias(c) for c in ("_pages", "_good", "_bad")]
+        segments = paths.groupBy("host", "template", "_segment").agg(*sums, F.count("*").alias("_paths"))
+        totals = there.groupBy("host", "template").agg(
+            F.count("*").alias("_of"), F.count_if(F.col("label") == 1).alias("_all_good"),
+            F.count_if(F.col("label") == 0).alias("_all_bad"))
+        section = (F.col("_paths") >= SECTION_PATHS) | (F.col("_pages") >= LEAST_SHARE * F.col("_of"))
+        unlike_siblings = (((F.col("_good") > 0) & (2 * F.col("_all_good") < F.col("_of")))
+                           | ((F.col("_bad") > 0) & (2 * F.col("_all_bad") < F.col("_of"))))
+        branches = (segments.where(F.col("_pages") >= LEAST_PAGES).join(totals, ["host", "template"])
+                    .where(section | unlike_siblings).select("host", "template", "_segment", F.lit(True).alias("_branch")))
         name = F.when(F.col("_segment").isNull(), "").when(F.col("_branch"), F.concat(F.lit("/"), "_segment")).otherwise("/*")
         kind = F.when(F.col("_segment").isNull(), "").when(F.col("_branch"), "/+").otherwise("/*")
         pages = (pages.join(branches, ["host", "template", "_segment"], "left")
@@ -107,10 +118,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     host, path = host_and_path(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     ruled = parsed.select("*", matched_rule(F.col("host"), F.col("path"), rules).alias("_rule"))
+    verdict = F.col("_rule.verdict")
+    label = F.when(verdict == "allow", 1).when(verdict == "block", 0)
     known = with_templates(ruled.select("page_id", "host", "path", F.col("_rule.rule").alias("rule"),
-                                        F.col("_rule.verdict").alias("_verdict")))
-    label = F.when(F.col("_verdict") == "allow", 1).when(F.col("_verdict") == "block", 0)
-    verdicts = template_verdicts(known.withColumn("label", label))
+                                        verdict.alias("_verdict"), label.alias("label")))
+    verdicts = template_verdicts(known)
     return (known.join(verdicts, ["host", "template"], "left")
             .select("page_id", "host", "path", "rule",
                     F.coalesce("_verdict", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"), "template"))
