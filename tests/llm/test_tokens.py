@@ -107,6 +107,20 @@ def test_grammar_saves_symbols_and_reads_from_any_position():
         assert np.array_equal(shard.read(start, stop), text[start:stop])
 
 
+def test_a_long_repeated_text_becomes_one_symbol():
+    text = np.random.default_rng(4).integers(0, 500, 3000).astype("<u4")
+    for copies in (40, 10):
+        ends = np.zeros(copies * 3000, bool)
+        ends[2999::3000] = True
+        symbols, rules = repair(np.tile(text, copies), ends, 500)
+        assert len(symbols) == copies
+        lengths = [1] * 500
+        for left, right in rules.tolist():
+            lengths.append(lengths[left] + lengths[right])
+        shard = Shard(500, rules.astype("<u2").tobytes(), np.array(lengths[500:], "<u4").tobytes(), symbols.astype("<u2").tobytes())
+        assert np.array_equal(shard.read(0, copies * 3000), np.tile(text, copies))
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], DOCS)
     assert packing_digests(empty, PATH).collect() == []

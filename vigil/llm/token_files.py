@@ -35,8 +35,7 @@ from vigil.llm.tokens import default_tokenizer, encoder
 from vigil.llm.words import text_bytes
 
 SHARD_TOKENS = 1 << 20
-ROUNDS = 8
-LEAST_USES = 32
+LEAST_USES = (32, 5)  # of a pair: frequent ones get their symbols first, then all that save more than their rule takes
 _TABLE_BITS = 18
 
 
@@ -44,22 +43,24 @@ def _slot(pairs: np.ndarray) -> np.ndarray:
     return (pairs * np.uint32(0x9E3779B1)) >> np.uint32(32 - _TABLE_BITS)
 
 
-def repair(ids: np.ndarray, ends: np.ndarray, first_rule: int, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+def repair(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
     """(symbols, rules) of ``ids``; ``ends`` marks the last id of each document.
 
-    Each round takes the pairs of at least ``LEAST_USES`` uses, most frequent first, and
-    replaces them from left to right.
+    Each round takes the pairs with enough uses, most frequent first, and replaces them
+    from left to right, until no such pair or no 16-bit symbol is left.
     """
     symbols, rules = ids.astype(np.uint32), np.empty((0, 2), np.uint32)
-    for _ in range(rounds):
+    least = list(LEAST_USES)
+    while least and first_rule + len(rules) < 1 << 16:
         pairs = symbols[:-1] << np.uint32(16) | symbols[1:]
         ordered = np.sort(pairs[~ends[:-1]])
         first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.empty(0, int)
         uses = np.diff(np.append(first, len(ordered)))
-        often = np.flatnonzero(uses >= LEAST_USES)
+        often = np.flatnonzero(uses >= least[0])
         often = often[np.argsort(-uses[often], kind="stable")][:(1 << 16) - first_rule - len(rules)]
         if not len(often):
-            break
+            least.pop(0)
+            continue
         chosen = ordered[first[often]]
         table = np.full(1 << _TABLE_BITS, -1, np.int32)
         table[_slot(chosen[::-1])] = np.arange(len(chosen))[::-1]  # of two pairs in a slot, the more frequent
