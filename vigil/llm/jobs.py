@@ -1,7 +1,7 @@
 """Jobs over stored tables: each takes (spark, folder) and returns its full result.
 
-``folder`` holds one Parquet dataset per table: documents, labels, embeddings
-and pages.
+``folder`` holds one Parquet dataset per table: documents, labels, embeddings,
+pages and benchmark.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import language_id, line_rules, mixing, packing, quality_model, simhash, token_files, url_filter, vector_search
+from vigil.llm import (language_id, lexical_search, line_rules, mixing, packing, quality_model, secret_scan, simhash, token_files,
+                       url_filter, vector_search)
 from vigil.llm.folds import held_out
 from vigil.sources.tables import read_table
 
@@ -62,3 +63,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth vector, the ten others with the highest inner products."""
     return vector_search.exact_top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see what a corpus gives away of it."""
+    return lexical_search.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and the like, encoded ones included."""
+    return secret_scan.secret_digests(secret_scan.find_secrets(read_table(spark, folder, "documents")))
