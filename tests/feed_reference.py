@@ -10,6 +10,11 @@ import csv
 import re
 from datetime import date, datetime, timedelta
 
+import duckdb
+import pandas as pd
+
+from vigil.operators.reference_sql import THREAT_SCORES_SQL, USER_DAILY_ACTIVITY_SQL
+
 COLUMNS = ["log_id", "user_id", "employee_name", "department", "role", "timestamp", "date", "hour_of_day",
            "day_of_week", "week_number", "resource_accessed", "action_type", "location", "session_duration_min",
            "is_off_hours", "is_weekend", "is_insider_threat"]
@@ -104,3 +109,27 @@ def classify_stream(lines, stored_ids, delay=timedelta(hours=2)):
             high = ts if high is None else max(high, ts)
     last_closed = None if high is None else (high - delay - timedelta(days=1)).date()
     return accepted, left_out, last_closed
+
+
+def fed_events(folder: str) -> list[tuple[date, dict]]:
+    """(arrival date, event) of every event with a date that the feed adds to the access log: its first valid line."""
+    feed = duckdb.sql(f"SELECT feed_id, received_at, line FROM '{folder}/log_feed.parquet'").fetchall()
+    seen = {r[0] for r in duckdb.sql(f"SELECT log_id FROM '{folder}/access_logs.parquet'").fetchall()}
+    events = []
+    for _, received_at, line in sorted(feed, key=lambda r: (r[1], r[0])):
+        reason, event = parse_line(line)
+        if reason is None and event["log_id"] not in seen:
+            seen.add(event["log_id"])
+            if event["date"] is not None:
+                events.append((received_at.date(), event))
+    return events
+
+
+def full_scores(folder: str, events: list[dict]) -> list[tuple]:
+    """Threat scores over the access log and ``events``, by SQL on one machine."""
+    con = duckdb.connect()
+    whole = {c: "Int64" for c in INT_COLS}
+    con.register("fed", pd.DataFrame(events, columns=COLUMNS).astype(whole))
+    con.sql(f"CREATE VIEW access_logs AS SELECT * FROM '{folder}/access_logs.parquet' UNION ALL SELECT * FROM fed")
+    con.sql(f"CREATE VIEW user_daily_activity AS {USER_DAILY_ACTIVITY_SQL}")
+    return con.sql(THREAT_SCORES_SQL).fetchall()

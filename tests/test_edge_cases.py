@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigil.config import SIGNALS
+from vigil.operators.alerts import extend_incidents
 from vigil.operators.findings import threshold_sweep
 from vigil.operators.model import SeparableDataError, label_weight_fit
 from vigil.operators.travel import rapid_location_change
-from vigil.plans import batch, store
+from vigil.plans import batch
 from vigil.plans.shared_tables import shared_table
 from vigil.sources import tables
 from vigil.sources.attempts import read_keyed, write_keyed
@@ -88,16 +89,6 @@ def test_a_rerun_without_rows_replaces_earlier_rows(spark, tmp_path):
     assert {r["run_id"] for r in read_keyed(spark, base, "run_id").collect()} == {2}
 
 
-def test_scores_merge_into_an_empty_table(spark, data_dir, tmp_path):
-    scores = batch.threat_scores(spark, f"{data_dir}/sf0.001")
-    path = str(tmp_path / "scores")
-    assert store.create_store(spark, scores.limit(0), path).count() == 0
-    assert store.merge_scores(spark, path, scores).count() == scores.count()
-    user = scores.select("user_id").limit(1)
-    left = store.merge_scores(spark, path, scores.limit(0), replace_users=user)
-    assert left.count() == scores.join(user, "user_id", "left_anti").count()
-
-
 def test_a_peak_between_thresholds_reaches_the_lower_one(spark):
     scores = spark.createDataFrame([("U1", 45.0, 1)], "user_id string, s double, is_insider_threat int") \
         .withColumn("threat_score", F.col("s").cast("decimal(5,1)"))
@@ -115,3 +106,19 @@ def test_shared_tables_are_built_once(spark):
     version = datetime.now().isoformat().replace(":", "")
     assert [shared_table(spark, "test", version, build).count() for _ in range(2)] == [4, 4]
     assert len(calls) == 1
+
+
+def test_incidents_grow_the_same_day_by_day_as_at_once(spark):
+    # made-up alerts of two users: gaps of 1, 6 and 7 days
+    days = {"U1": [1, 2, 8, 15, 16], "U2": [3, 9, 15, 21, 28]}
+    alerts = spark.createDataFrame([(u, date(2025, 3, d), 40.0 + d % 9) for u, ds in days.items() for d in ds],
+                                   "user_id string, date date, rolling_avg_score double")
+    once = sorted(map(tuple, extend_incidents(alerts).collect()))
+    assert once == [("U1", date(2025, 3, 1), date(2025, 3, 8), 3, 48.0), ("U1", date(2025, 3, 15), date(2025, 3, 16), 2, 47.0),
+                    ("U2", date(2025, 3, 3), date(2025, 3, 21), 4, 46.0), ("U2", date(2025, 3, 28), date(2025, 3, 28), 1, 41.0)]
+    stored = {}
+    for first, last in ((1, 8), (9, 9), (10, 20), (21, 28)):
+        known = spark.createDataFrame(list(stored.values()), extend_incidents(alerts).schema)
+        new = extend_incidents(alerts.where(F.dayofmonth("date").between(first, last)), known).collect()
+        stored |= {(r["user_id"], r["opened_on"]): tuple(r) for r in new}
+    assert sorted(stored.values()) == once

@@ -1,56 +1,42 @@
 """Incremental and stored-state jobs give what a full rerun gives."""
 
+from datetime import date
+
 import duckdb
 from pyspark.sql import functions as F
 
 from tests.compare import rows_equal
-from tests.feed_reference import COLUMNS, parse_line
+from tests.feed_reference import COLUMNS, fed_events, full_scores, parse_line
 from vigil.operators.activity import user_daily_activity
 from vigil.operators.scoring import SCORE_COLUMNS, threat_scores
 from vigil.plans import pipeline
 from vigil.sources import tables
 
-
-def _full_rerun(spark, folder, new_from=None):
-    """Scores over access_logs plus every parsed feed event with a date and an unstored log_id."""
-    extra = pipeline.feed_events(spark, folder)
-    if new_from is not None:
-        extra = extra.where(F.col("date") >= new_from)
-    events = tables.read_access_logs(spark, folder).unionByName(extra)
-    return threat_scores(user_daily_activity(events))
+FEED_START = date(2025, 4, 21)
 
 
 def _rows(df):
     return [tuple(r) for r in df.select(*SCORE_COLUMNS).collect()]
 
 
-def test_incremental_equals_full_rerun(spark, data_dir):
-    folder = f"{data_dir}/sf0.001"
-    got = pipeline.incremental_scores(spark, folder)
-    start = got.agg(F.min("date")).first()[0]
-    expected = _full_rerun(spark, folder, new_from=start).where(F.col("date") >= start)
-    ok, msg = rows_equal(_rows(got), _rows(expected))
-    assert ok, msg
-
-
-def test_daily_replay_equals_incremental(spark, data_dir):
+def test_incremental_runs_equal_a_full_rerun_and_store_nothing_twice(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    ok, msg = rows_equal(_rows(pipeline.daily_replay(spark, folder)), _rows(pipeline.incremental_scores(spark, folder)))
-    assert ok, msg
+    new = [e for _, e in fed_events(folder) if e["date"] >= FEED_START]
+    expected = [r for r in full_scores(folder, new) if r[3] is not None and r[3] >= FEED_START]
+    for job in (pipeline.incremental_scores, pipeline.daily_replay):
+        for _ in range(2):
+            ok, msg = rows_equal(_rows(job(spark, folder)), expected)
+            assert ok, msg
 
 
-def test_score_store_equals_full_rerun(spark, data_dir):
+def test_stored_scores_equal_a_full_rerun(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    ok, msg = rows_equal(_rows(pipeline.score_store_upsert(spark, folder)), _rows(_full_rerun(spark, folder)))
+    events = [e for _, e in fed_events(folder)]
+    expected = full_scores(folder, events)
+    ok, msg = rows_equal(_rows(pipeline.score_store_upsert(spark, folder)), expected)
     assert ok, msg
-
-
-def test_late_rescore_covers_affected_users(spark, data_dir):
-    folder = f"{data_dir}/sf0.001"
-    got = pipeline.late_event_rescore(spark, folder)
-    users = [r[0] for r in got.select("user_id").distinct().collect()]
-    expected = _full_rerun(spark, folder).where(F.col("user_id").isin(users))
-    ok, msg = rows_equal(_rows(got), _rows(expected))
+    late_users = {e["user_id"] for e in events if e["date"] < FEED_START}
+    ok, msg = rows_equal(_rows(pipeline.late_event_rescore(spark, folder)), [r for r in expected if r[0] in late_users])
     assert ok, msg
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import LogBuilder
 from tests.compare import rows_equal
 from vigil.config import SIGNALS
 from vigil.operators.activity import distinct_events, user_daily_activity
@@ -115,10 +116,20 @@ def plan_of_scores(spark, folder):
     return threat_scores(user_daily_activity(tables.read_access_logs(spark, folder)))
 
 
-def test_rollup_shuffles_events_once(spark, folder):
-    rollup = user_daily_activity(tables.read_access_logs(spark, folder))
-    plan = rollup._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
+def test_a_busy_day_is_spread_and_aggregated_before_it_meets(spark):
+    events = LogBuilder().add("SVC1", "2025-03-03", 9, n=4000).frame(spark)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        tasks = distinct_events(events).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert len(tasks) > 2 and max(r["count"] for r in tasks) < 2000
+    rollup = user_daily_activity(events)
+    assert rollup.first()["daily_events"] == 4000
+    plan = [line for line in rollup._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line or "Aggregate" in line]
+    by_day, partly, by_event = plan[1], plan[2], plan[4]
+    assert "Exchange hashpartitioning(user_id" in by_day and "ObjectHashAggregate" in partly and "Exchange" in by_event and "log_id" in by_event
 
 
 def test_flagship_plan_has_one_window_and_no_python(spark, folder):
@@ -164,7 +175,6 @@ def test_declared_event_table_reads_back_loaded_rows(spark, data_dir, tmp_path):
     path = str(tmp_path / "events")
     load_event_table(spark, logs, path)
     table = declare_event_table(spark, "access_events_test", path)
-    spark.sql("MSCK REPAIR TABLE access_events_test")
     assert table.count() == logs.select("log_id").distinct().count()
 
 

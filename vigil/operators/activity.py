@@ -46,14 +46,16 @@ def user_daily_activity(events: DataFrame, sketched: bool = False, dedupe: bool
     off-hours sum and the label are null when every input is null. The mean hour
     is exact: integer hundredths rounded half away from zero.
 
+    Repeats are removed by whole rows, which spreads a busy account's day over many tasks;
+    what these then aggregate of a day is small when it meets in one task.
+
     ``dedupe=False`` skips the removal of repeated log_ids for inputs known to be
     unique. ``sketched`` estimates the two distinct counts by sketches, which are exact
     for small sets and stay small for large ones.
     """
     e = events.select(*ROLLUP_INPUT_COLUMNS)
     if dedupe:
-        # dealt out by the daily keys, repeats and groups are both found where the rows already are
-        e = distinct_events(e.repartition(*DAILY_KEYS))
+        e = distinct_events(e)
     if sketched:
         res, loc = (F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, 14)), F.lit(0))
                     for c in ("resource_accessed", "location"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from vigil.functions.exact import decimal_to_tenths
 
+INCIDENT_COLUMNS = ("user_id", "opened_on", "last_alert_on", "alert_days", "peak_avg_score")
+
 
 def daily_score_sums(scores: DataFrame) -> DataFrame:
     """Per user and date (null dates included): score sum and count in tenths, peak, and label."""
@@ -38,6 +40,25 @@ def rolling_alerts(scores: DataFrame, days: int = 7, threshold: int = 40) -> Dat
     return alerts_from_sums(daily_score_sums(scores), days, threshold)
 
 
+def extend_incidents(alerts: DataFrame, incidents: DataFrame | None = None, gap_days: int = 6) -> DataFrame:
+    """Group a user's alerts that are at most ``gap_days`` apart into incidents.
+
+    With ``incidents`` from earlier alerts, later ``alerts`` extend them; only new and extended
+    incidents are returned. With the default gap, the 7-day windows of successive alerts overlap.
+    """
+    spans = alerts.select("user_id", F.col("date").alias("opened_on"), F.col("date").alias("last_alert_on"), F.lit(1).cast("bigint").alias("alert_days"),
+                          F.col("rolling_avg_score").alias("peak_avg_score"), F.lit(True).alias("_new"))
+    if incidents is not None:
+        spans = spans.unionByName(incidents.select(*INCIDENT_COLUMNS).withColumn("_new", F.lit(False)))
+    by_date = Window.partitionBy("user_id").orderBy("opened_on")
+    begins = F.coalesce(F.date_diff("opened_on", F.lag("last_alert_on").over(by_date)) > gap_days, F.lit(True))
+    numbered = spans.withColumn("_begins", begins.cast("int")).withColumn("_incident", F.sum("_begins").over(by_date))
+    grouped = numbered.groupBy("user_id", "_incident").agg(
+        F.min("opened_on").alias("opened_on"), F.max("last_alert_on").alias("last_alert_on"), F.sum("alert_days").alias("alert_days"),
+        F.max("peak_avg_score").alias("peak_avg_score"), F.max("_new").alias("_new"))
+    return grouped.where("_new").select(*INCIDENT_COLUMNS)
+
+
 def alert_lead_time(scores: DataFrame, critical: int = 70, days: int = 7, threshold: int = 40) -> DataFrame:
     """Per alerted user: first alert date, first CRITICAL date and the days between.
 

@@ -82,7 +82,9 @@ def event_digest() -> Column:
     """SHA-256 of an event's 17 values as a CSV line: times with six digits, quotes only where needed, null as nothing."""
     def text(name: str, kind: str) -> Column:
         if kind == "timestamp_ntz":
-            return F.date_format(name, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            # from the value's own text, which no session time zone changes; it ends without trailing zeros
+            whole, fraction = F.substring(F.col(name).cast("string"), 1, 19), F.substring(F.col(name).cast("string"), 21, 6)
+            return F.concat(whole, F.lit("."), F.rpad(fraction, 6, "0"))
         value = F.col(name).cast("string")
         if kind != "string":
             return value

@@ -1,24 +1,25 @@
 """Jobs that ingest the collector feed, maintain stored tables and score incrementally.
 
-The merged event table, the parsed feed and the history they build on are shared
-tables (:mod:`vigil.plans.shared_tables`): made once and read by later runs. What
-belongs to one run goes into a fresh folder under the session's shared checkpoint
-folder (``spark.checkpoint.dir``).
+What a log's events, daily rows, scores and evidence have become lies in lasting tables
+(:mod:`vigil.plans.stores`), which each job first brings up to date and then reads. What
+belongs to one run goes into a fresh folder under the session's shared checkpoint folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import investigations, quality, reports
-from vigil.operators.activity import distinct_events, user_daily_activity
 from vigil.operators.scoring import SCORE_COLUMNS, threat_scores
-from vigil.plans import batch, incremental, store, views
-from vigil.plans.shared_tables import input_version, shared_folder, shared_table
-from vigil.session import new_run_folder, shared_root
+from vigil.plans import batch, incremental, views
+from vigil.plans.shared_tables import input_version, shared_table
+from vigil.plans.stores import LogStores, score_versions
+from vigil.session import new_run_folder
 from vigil.sources import event_table, export, feed as feedlib, tables
+from vigil.sources.attempts import finished_keys
+from vigil.sources.commits import append_missing
 from vigil.sources.schema import ACCESS_LOG_COLUMNS
 
 
@@ -33,16 +34,6 @@ def parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
                         lambda: feedlib.parse_feed(tables.read_log_feed(spark, folder)))
 
 
-def feed_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed events with a date whose log_id is not in access_logs, arrival time dropped; stored on first use."""
-    def build() -> DataFrame:
-        dated = feedlib.csv_ingest(parsed_feed(spark, folder)).where(F.col("date").isNotNull())
-        return event_table.unstored(dated, tables.read_access_logs(spark, folder)).select(*ACCESS_LOG_COLUMNS)
-
-    paths = [tables.table_path(folder, name) for name in ("access_logs", "log_feed")]
-    return shared_table(spark, "feed_events", input_version(spark, *paths), build)
-
-
 # --- ingest ------------------------------------------------------------------------------
 
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,19 +68,19 @@ def access_log_load(spark: SparkSession, folder: str) -> DataFrame:
     return event_table.load_event_table(spark, logs, f"{run}/events")
 
 
-def merged_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The lasting event table: loaded from access_logs once, then given the feed events it has not got."""
-    path = shared_folder(spark, "merged_events", input_version(spark, tables.table_path(folder, "access_logs")),
-                         lambda path: event_table.load_event_table(spark, tables.read_access_logs(spark, folder), path))
-    return event_table.merge_feed_events(spark, feedlib.csv_ingest(parsed_feed(spark, folder)), path)
+def log_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The event table with the feed's new events inserted; invalid lines go to its quarantine table."""
+    stores = LogStores(spark, folder)
+    stores.take_files()
+    return event_table.read_event_table(spark, stores.events)
 
 
-def log_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert accepted feed events into the event table; invalid lines go to the quarantine table."""
-    run = new_run_folder(spark, "log_merge")
-    feed = parsed_feed(spark, folder)
-    feedlib.ingest_quarantine(feed).write.parquet(f"{run}/quarantine")
-    return merged_events(spark, folder)
+def event_table_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The event table after joining the small files that one merge per arrival date left in old date partitions."""
+    stores = LogStores(spark, folder)
+    stores.take_files()
+    event_table.compact_event_table(spark, stores.events)
+    return event_table.read_event_table(spark, stores.events)
 
 
 def sql_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,99 +90,72 @@ def sql_views(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- incremental scoring -----------------------------------------------------------------
 
-def _bootstrap(spark: SparkSession, folder: str, job: str) -> str:
-    state = new_run_folder(spark, job)
-    incremental.bootstrap_state(spark, batch.daily(spark, folder), state)
-    return state
-
-
-def _new_events(spark: SparkSession, folder: str, state: str) -> DataFrame:
-    """Feed events dated on or after the feed's first day, stored once by date."""
-    feed = tables.read_log_feed(spark, folder)
-    fresh = feed_events(spark, folder).where(F.col("date") >= feed_start_date(feed))
-    fresh.write.partitionBy("date").parquet(f"{state}/new_events")
-    return event_table.read_event_table(spark, f"{state}/new_events")
+def _score_feed_days(spark: SparkSession, folder: str, job: str, run_per_day: bool) -> DataFrame:
+    """Score the feed's days that ``job`` has not scored yet, from the tails that its runs left; a run is named by its last day."""
+    stores = LogStores(spark, folder)
+    stores.take_files()
+    state = f"{stores.root}/{job}"
+    new = stores.fed_events().where(F.col("date") >= feed_start_date(tables.read_log_feed(spark, folder)))
+    done = finished_keys(spark, f"{state}/tail")  # a run stores its tail last
+    if not done:
+        incremental.bootstrap_state(spark, batch.daily(spark, folder), state)
+    last = max(map(int, done), default=incremental.BOOTSTRAP_RUN)
+    # calendar dates, not events, reach the driver
+    days = [day for day, in new.select("date").distinct().orderBy("date").collect() if int(f"{day:%Y%m%d}") > last]
+    for first, final in zip(days, days) if run_per_day else [(days[0], days[-1])] if days else []:
+        incremental.run_incremental(spark, new.where(F.col("date").between(first, final)), state, int(f"{final:%Y%m%d}"))
+    return incremental.stored_scores(spark, state)
 
 
 def incremental_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the feed's new days from the stored tail of access_logs history (one run)."""
-    state = _bootstrap(spark, folder, "incremental_scores")
-    incremental.run_incremental(spark, _new_events(spark, folder, state), state, run_id=1)
-    return incremental.stored_scores(spark, state)
+    """Score the feed's new days from the stored tail of access_logs history, in one run."""
+    return _score_feed_days(spark, folder, "incremental_scores", run_per_day=False)
 
 
 def daily_replay(spark: SparkSession, folder: str) -> DataFrame:
     """One incremental run per feed day in date order, each building on the tail the previous run stored."""
-    state = _bootstrap(spark, folder, "daily_replay")
-    new = _new_events(spark, folder, state)
-    # The replayed days are the distinct dates of the new events: a short list,
-    # one entry per calendar day, not per event.
-    days = [r[0] for r in new.select("date").distinct().orderBy("date").collect()]
-    for i, day in enumerate(days, start=1):
-        incremental.run_incremental(spark, new.where(F.col("date") == day), state, run_id=i)
-    return incremental.stored_scores(spark, state)
+    return _score_feed_days(spark, folder, "daily_replay", run_per_day=True)
+
 
+# --- lasting stores ----------------------------------------------------------------------
 
 def late_event_rescore(spark: SparkSession, folder: str) -> DataFrame:
-    """Full re-scores of the users whose history received late feed events.
+    """The stored scores of the users whose history received late feed events, all repaired."""
+    stores = LogStores(spark, folder).follow()
+    late = stores.fed_events().where(F.col("date") < feed_start_date(tables.read_log_feed(spark, folder)))
+    return stores.current_scores().join(late.select("user_id").distinct(), "user_id", "left_semi").select(*SCORE_COLUMNS)
 
-    The score table is built from access_logs, the affected users' rows are
-    replaced by the repair, and the repaired rows are returned from the table.
-    """
-    run = new_run_folder(spark, "late_event_rescore")
-    path = f"{run}/scores"
-    store.create_store(spark, batch.scores(spark, folder), path)
-    feed = tables.read_log_feed(spark, folder)
-    extra = feed_events(spark, folder)
-    affected = extra.where(F.col("date") < feed_start_date(feed)).select("user_id").distinct()
-    merged = store.merge_scores(spark, path, rescore_users(spark, folder, extra, affected), replace_users=affected)
-    return merged.join(affected, "user_id", "left_semi").select(*SCORE_COLUMNS)
 
+def score_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The score table, with the rows replaced or added that new and late events change.
+
+    Events are only ever added, so a row that was scored once always keeps a score.
+    """
+    return LogStores(spark, folder).follow().current_scores()
 
-def rescore_users(spark: SparkSession, folder: str, extra: DataFrame, users: DataFrame) -> DataFrame:
-    events = tables.read_access_logs(spark, folder).select(*ACCESS_LOG_COLUMNS).unionByName(extra)
-    mine = events.join(users, "user_id", "left_semi")
-    return threat_scores(user_daily_activity(mine))
 
+def score_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each score and when it held, to show what was known when; by user and date."""
+    stores = LogStores(spark, folder).follow()
+    return score_versions(stores.scores.rows()).orderBy("user_id", F.asc_nulls_last("date"))
 
-def score_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the score table from a batch run, then merge the incremental run and the repairs.
 
-    Repairs cover the users with late history events, the users whose rows
-    without a date (which sort after every dated row) gained new predecessors,
-    and the users with new days the incremental run had to reject.
-    """
-    run = new_run_folder(spark, "score_store_upsert")
-    path = f"{run}/scores"
-    history = batch.daily(spark, folder)
-    store.create_store(spark, batch.scores(spark, folder), path)
-    state = f"{run}/state"
-    incremental.bootstrap_state(spark, history, state)
-    new = _new_events(spark, folder, state)
-    inc = incremental.run_incremental(spark, new, state, run_id=1)
-    store.merge_scores(spark, path, inc)
-    feed = tables.read_log_feed(spark, folder)
-    extra = feed_events(spark, folder)
-    late_users = extra.where(F.col("date") < feed_start_date(feed)).select("user_id")
-    undated_users = history.where(F.col("date").isNull()).select("user_id") \
-        .join(inc.select("user_id").distinct(), "user_id", "left_semi")
-    rejected_users = incremental.rejected_days(spark, state, 1).select("user_id")
-    affected = late_users.unionByName(undated_users).unionByName(rejected_users).distinct()
-    repaired = rescore_users(spark, folder, extra, affected)
-    return store.merge_scores(spark, path, repaired, replace_users=affected)
+def user_history_bucketing(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily rows of all events from their table, in which a user's rows lie together."""
+    stores = LogStores(spark, folder)
+    stores.take_files()
+    stores.follow_events()
+    return stores.daily_rows()
 
 
 def nightly_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the feed, merge it into the event table, rescore, export and refresh three reports.
+    """Bring the event table and the daily rows up to date, score, export and refresh three reports.
 
-    The event table lasts and only grows. The other steps write into a fresh run folder,
+    The lasting tables only take up what is new. The other steps write into a fresh run folder,
     so a rerun after a failure produces the same outputs there and deletes nothing.
     """
     run = new_run_folder(spark, "nightly_batch")
-    feed = parsed_feed(spark, folder)
-    feedlib.ingest_quarantine(feed).write.parquet(f"{run}/quarantine")
-    merged = merged_events(spark, folder)
-    threat_scores(user_daily_activity(merged, dedupe=False)).write.parquet(f"{run}/scores")
+    threat_scores(user_history_bucketing(spark, folder)).write.parquet(f"{run}/scores")
     scored = spark.read.parquet(f"{run}/scores")
     export.write_export_csv(export.export_frame(scored), f"{run}/export")
     for name, report in (("top_users", reports.top_users), ("population_separation", reports.population_separation),
@@ -203,18 +167,10 @@ def nightly_batch(spark: SparkSession, folder: str) -> DataFrame:
 def evidence_package(spark: SparkSession, folder: str) -> DataFrame:
     """Preserve every event of users who reached CRITICAL, with its feed line and digest, in a lasting table.
 
-    The table belongs to the access log it was started from. Runs add events that are not
-    in it and never change or remove one, so a rerun adds nothing.
+    Runs add events that are not in it and never change or remove one, so a rerun adds nothing.
+    If old files of the log are changed, a new table begins, and the one before stays as it is.
     """
-    logs = distinct_events(tables.read_access_logs(spark, folder))
-    lines = feedlib.first_copies(feedlib.valid_lines(parsed_feed(spark, folder))).drop("received_at")
-    events = logs.withColumn("feed_id", F.lit(None).cast("bigint")).unionByName(event_table.unstored(lines, logs))
-    scored = threat_scores(user_daily_activity(events, dedupe=False))
-    found = investigations.critical_evidence(events, scored).select(*ACCESS_LOG_COLUMNS, "feed_id", "digest")
-    path = f"{shared_root(spark)}/vigil/evidence/{input_version(spark, tables.table_path(folder, 'access_logs'))}"
-    try:
-        found = event_table.unstored(found, spark.read.schema(found.schema).parquet(path))
-    except AnalysisException:  # the first run
-        pass
-    found.write.mode("append").parquet(path)
-    return spark.read.schema(found.schema).parquet(path).select(*ACCESS_LOG_COLUMNS, "feed_id", "digest")
+    scored = threat_scores(user_history_bucketing(spark, folder))
+    stores = LogStores(spark, folder)
+    found = investigations.critical_evidence(stores.all_events(), scored).select(*ACCESS_LOG_COLUMNS, "feed_id", "digest")
+    return append_missing(spark, f"{stores.root}/evidence", found, "log_id")

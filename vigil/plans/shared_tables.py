@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.session import shared_root
-from vigil.sources.attempts import new_attempt_id
+from vigil.sources.commits import new_attempt_id
 
 
 def input_version(spark: SparkSession, *paths: str) -> str:

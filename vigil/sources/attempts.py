@@ -1,38 +1,33 @@
-"""Append-only keyed outputs: each write of a key lands in a new attempt folder.
+"""Keyed outputs of jobs that may be retried: each write of a key replaces the one before.
 
-Jobs that may be retried (an incremental run, a streaming micro-batch, a score
-table version) write ``<base>/<key>=<value>/attempt=<id>`` and never delete
-earlier files. Readers take, for every key value, only the newest attempt, so a
-retry that writes the same rows again changes nothing, and a failed attempt
-(which commits no files) is never seen.
+A job that may run again (an incremental run, a streaming micro-batch) writes
+``<base>/<key>=<value>/attempt=<id>`` and commits it (:mod:`vigil.sources.commits`). Readers take
+the attempt committed last for every key value, so a retry that writes the same rows again
+changes nothing, and an attempt that stopped half-way is never seen.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from vigil.sources.commits import commit, commits, new_attempt_id
 
 
-def new_attempt_id() -> str:
-    """A unique id that sorts by creation time."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+def finished_keys(spark: SparkSession, base: str) -> dict[str, str]:
+    """The folder that counts for each key value stored under ``base``."""
+    return {entry.label: entry.added[0] for entry in commits(spark, base)}
 
 
 def write_keyed(df: DataFrame, base: str, key: str, value) -> None:
-    df.write.mode("errorifexists").parquet(f"{base}/{key}={value}/attempt={new_attempt_id()}")
+    spark, folder = df.sparkSession, f"{key}={value}/attempt={new_attempt_id()}"
+    df.write.mode("errorifexists").parquet(f"{base}/{folder}")
+    while not commit(spark, base, commits(spark, base), [folder], label=str(value)):
+        pass  # another key was committed meanwhile
 
 
 def read_keyed(spark: SparkSession, base: str, key: str) -> DataFrame | None:
     """Rows of the newest attempt of every key value under ``base`` (with the key column), or None."""
-    try:
-        rows = spark.read.parquet(base)
-    except AnalysisException:
+    folders = finished_keys(spark, base).values()
+    if not folders:
         return None
-    # From the file listing, since an attempt may have stored no rows. One row per key.
-    files = spark.read.format("binaryFile").load(base)
-    newest = files.groupBy(key).agg(F.max("attempt").alias("attempt"))
-    return rows.join(newest, [key, "attempt"], "left_semi").drop("attempt")
+    return spark.read.option("basePath", base).parquet(*(f"{base}/{folder}" for folder in folders)).drop("attempt")

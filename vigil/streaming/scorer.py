@@ -10,7 +10,9 @@ arrival order and a ``foreachBatch`` function does the work per micro-batch:
    behind it are closed;
 4. roll up the newly closed dates from history and accepted events, score them
    against each user's stored tail of 14 daily rows, and store scores, alerts
-   and the new tail.
+   and the new tail;
+5. group the alerts into incidents: an alert extends the user's stored incident if
+   it follows closely enough, and opens a new one otherwise.
 
 Row windows and exact distinct counts are not available on streaming
 DataFrames, so the scoring is the batch code applied to each micro-batch. All
@@ -22,14 +24,14 @@ readers take the newest, and a restarted query continues from its checkpoint.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.config import DEFAULT_CONFIG, ScoringConfig
 from vigil.operators.activity import DAILY_COLUMNS, user_daily_activity
-from vigil.operators.alerts import rolling_alerts
+from vigil.operators.alerts import INCIDENT_COLUMNS, extend_incidents, rolling_alerts
 from vigil.operators.scoring import SCORE_COLUMNS
 from vigil.plans.incremental import score_new_days
 from vigil.sources import feed as feedlib
@@ -40,10 +42,13 @@ from vigil.streaming.arrival import ACCEPTED, classify, closed_through
 FEED_SCHEMA = "feed_id bigint, received_at timestamp_ntz, collector string, line string"
 
 
-def _before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def _before(spark: SparkSession, path: str, batch_id: int, keep_batch: bool = False) -> DataFrame | None:
     """Rows stored by batches before ``batch_id`` (a replay ignores its own earlier output)."""
     df = read_keyed(spark, path, "batch_id")
-    return None if df is None else df.where(F.col("batch_id") < batch_id).drop("batch_id")
+    if df is None:
+        return None
+    earlier = df.where(F.col("batch_id") < batch_id)
+    return earlier if keep_batch else earlier.drop("batch_id")
 
 
 def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -55,6 +60,14 @@ def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame |
     return earlier.where(F.col("batch_id") == earlier.agg(F.max("batch_id")).scalar()).drop("batch_id")
 
 
+def stored_incidents(rows: DataFrame | None) -> DataFrame | None:
+    """Each incident as the latest batch left it, from the rows of all batches."""
+    if rows is None:
+        return None
+    newest = rows.groupBy("user_id", "opened_on").agg(F.max_by(F.struct(*INCIDENT_COLUMNS[2:]), "batch_id").alias("_newest"))
+    return newest.select("user_id", "opened_on", "_newest.*")
+
+
 def _write(df: DataFrame, path: str, batch_id: int) -> None:
     write_keyed(df, path, "batch_id", batch_id)
 
@@ -127,6 +140,9 @@ class FeedScorer:
             F.col("date") >= F.date_sub(F.coalesce(old_end, F.lit("0001-01-01").cast("date")), self.alert_days))
         alerts = rolling_alerts(recent, self.alert_days, self.alert_threshold).where(in_new)
         _write(alerts, f"{self.state}/alerts", batch_id)
+        _write(extend_incidents(_before(spark, f"{self.state}/alerts", batch_id + 1).where(in_new),
+                                stored_incidents(_before(spark, f"{self.state}/incidents", batch_id, keep_batch=True))),
+               f"{self.state}/incidents", batch_id)
 
     # --- reading the results -------------------------------------------------------
 
@@ -135,6 +151,16 @@ class FeedScorer:
         """A state table: the newest attempt of every micro-batch."""
         return read_keyed(spark, f"{state_dir}/{name}", "batch_id").drop("batch_id")
 
+    def incidents(self, spark: SparkSession, history_end: date, gap_days: int = 6) -> DataFrame:
+        """All incidents; ``is_open`` tells whether an alert on the day after the last closed one would still extend it.
+
+        Days up to ``history_end`` count as closed, also before the feed closes one.
+        """
+        newest = self.table(spark, self.state, "progress").agg(F.max("max_event_time")).first()[0]
+        closed = F.greatest(closed_through(wall_clock(newest), self.delay), F.lit(history_end))
+        rows = stored_incidents(read_keyed(spark, f"{self.state}/incidents", "batch_id"))
+        return rows.withColumn("is_open", F.date_diff(F.date_add(closed, 1), "last_alert_on") <= gap_days)
+
 
 def start_feed_stream(spark: SparkSession, landing: str, scorer: FeedScorer, checkpoint: str,
                       files_per_batch: int = 1, available_now: bool = True):
