@@ -52,5 +52,12 @@ def test_blocked_sections_say_nothing_about_the_others(spark, pages):
         assert {r["template"] for r in found.values()} == {f"/{s}/*" for s in sections}
 
 
+@pytest.mark.parametrize("pages", [4, 12])
+def test_most_users_speak_for_the_rest_however_many_pages_they_have(spark, pages):
+    rules = [Rule("block", "a.org", f"/user{i}/") for i in range(90)]
+    found = judged(spark, [f"http://a.org/user{i}/{p}" for i in range(100) for p in range(pages)], rules=rules)
+    assert {r["verdict"] for r in found.values()} == {"block"}
+
+
 def test_no_pages(spark):
     assert judged(spark, []) == {}

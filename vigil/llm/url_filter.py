@@ -4,7 +4,8 @@ Each host has a tree of path templates. A segment with few pages of its own is a
 variable and becomes a wildcard, so numbered pages share one template. A segment stays
 apart if it leads to many different pages, or if rules decide its pages but not most of
 its siblings' in the same way: its labels then say nothing about them. Templates
-of like shape whose labelled pages speak alike are merged. The pages that a rule
+of like shape whose labelled pages speak alike are merged, and one without labels goes
+with the majority of its shape. The pages that a rule
 decides are the labels; a template is rejected if too few of its labelled pages are
 allowed, smoothed so that a few labels prove little.
 """
@@ -104,8 +105,17 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
     alike = (F.col("n") >= LEAST_LABELS) & (F.abs(F.col("good") / F.col("n") - share) <= UNLIKE * error)
     n = F.when(alike, F.col("all_n")).otherwise(F.col("n"))
     good = F.coalesce(F.when(alike, F.col("all_good")).otherwise(F.col("good")), F.lit(0))
-    purity = (good + PRIOR_PURITY * PRIOR_LABELS) / (n + PRIOR_LABELS)
-    return alone.join(shapes, ["host", "shape"], "left").select("host", "template", (purity < LEAST_PURITY).alias("rejected"))
+
+    def smoothed(good: Column, n: Column) -> Column:
+        return (good + PRIOR_PURITY * PRIOR_LABELS) / (n + PRIOR_LABELS)
+
+    # A template without labels that speak for it shares the fate of its siblings, one voice each.
+    blocked = F.count_if((F.col("n") >= LEAST_LABELS) & (2 * F.col("good") < F.col("n")))
+    siblings = alone.groupBy("host", "shape").agg(smoothed(F.count("*") - blocked, F.count("*")).alias("siblings_purity"))
+    unknown = (F.col("n") < LEAST_LABELS) & (F.coalesce("good", F.lit(0)) == 0)
+    rejected = (smoothed(good, n) < LEAST_PURITY) | (unknown & (F.col("siblings_purity") < LEAST_PURITY))
+    return (alone.join(shapes, ["host", "shape"], "left").join(siblings, ["host", "shape"])
+            .select("host", "template", rejected.alias("rejected")))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
