@@ -24,7 +24,7 @@ def jobs() -> dict:
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "folder"]:
                 found[name] = fn
-    for helper in ("daily", "scores", "parsed_feed", "feed_start_date"):
+    for helper in ("daily", "scores", "parsed_feed", "feed_events", "feed_start_date"):
         found.pop(helper, None)
     return found
 

@@ -34,6 +34,16 @@ def parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
                         lambda: feedlib.parse_feed(tables.read_log_feed(spark, folder)))
 
 
+def feed_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed events with a date whose log_id is not in access_logs, arrival time dropped; stored on first use."""
+    def build() -> DataFrame:
+        dated = feedlib.csv_ingest(parsed_feed(spark, folder)).where(F.col("date").isNotNull())
+        return event_table.unstored(dated, tables.read_access_logs(spark, folder)).select(*ACCESS_LOG_COLUMNS)
+
+    paths = [tables.table_path(folder, name) for name in ("access_logs", "log_feed")]
+    return shared_table(spark, "feed_events", input_version(spark, *paths), build)
+
+
 # --- ingest ------------------------------------------------------------------------------
 
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,10 +102,8 @@ def sql_views(spark: SparkSession, folder: str) -> DataFrame:
 
 def _score_feed_days(spark: SparkSession, folder: str, job: str, run_per_day: bool) -> DataFrame:
     """Score the feed's days that ``job`` has not scored yet, from the tails that its runs left; a run is named by its last day."""
-    stores = LogStores(spark, folder)
-    stores.take_files()
-    state = f"{stores.root}/{job}"
-    new = stores.fed_events().where(F.col("date") >= feed_start_date(tables.read_log_feed(spark, folder)))
+    state = f"{LogStores(spark, folder).root}/{job}"
+    new = feed_events(spark, folder).where(F.col("date") >= feed_start_date(tables.read_log_feed(spark, folder)))
     done = finished_keys(spark, f"{state}/tail")  # a run stores its tail last
     if not done:
         incremental.bootstrap_state(spark, batch.daily(spark, folder), state)

@@ -74,24 +74,31 @@ class LogStores:
         self.daily = UserTable(spark, f"{self.root}/daily", f"{ddl(rows)}, logged_only boolean", (*DAILY_KEYS, "logged_only"))
         self.scores = UserTable(spark, f"{self.root}/scores", f"{ddl(threat_scores(rows))}, valid_from date", DAILY_KEYS)
 
-    def _taken(self) -> DataFrame | None:
-        return read_if_present(self.spark, f"{self.base}/taken", "generation string, mark long")
+    def _known_files(self) -> DataFrame | None:
+        """The files that each generation of tables began with or has taken."""
+        return read_if_present(self.spark, f"{self.base}/files", "generation string, mark long, taken boolean")
 
     def _generation(self) -> str:
         """The newest set of tables all of whose source files are still there, or a new one."""
-        taken = self._taken()
-        if taken is not None:
-            present = source_files(self.spark, self.folder).select("mark", F.lit(1).alias("present"))
-            whole = taken.join(present, "mark", "left").groupBy("generation").agg((F.count("*") == F.count("present")).alias("whole"))
+        known = self._known_files()
+        present = source_files(self.spark, self.folder)
+        if known is not None:
+            found = known.join(present.select("mark", F.lit(1).alias("present")), "mark", "left")
+            whole = found.groupBy("generation").agg((F.count("*") == F.count("present")).alias("whole"))
             newest = whole.where("whole").agg(F.max("generation")).first()[0]
             if newest:
                 return newest
-        return new_attempt_id()
+        new = new_attempt_id()
+        self._note_files(present, new, taken=False)
+        return new
+
+    def _note_files(self, files: DataFrame, generation: str, taken: bool) -> None:
+        marks = files.select(F.lit(generation).alias("generation"), "mark", F.lit(taken).alias("taken"))
+        marks.coalesce(1).write.mode("append").parquet(f"{self.base}/files")
 
     def _new_files(self) -> DataFrame:
-        taken = self._taken()
-        files = source_files(self.spark, self.folder)
-        return files if taken is None else files.join(taken.where(F.col("generation") == self.root.rsplit("/", 1)[1]), "mark", "left_anti")
+        taken = self._known_files().where(F.col("taken") & (F.col("generation") == self.root.rsplit("/", 1)[1]))
+        return source_files(self.spark, self.folder).join(taken, "mark", "left_anti")
 
     # --- events ---------------------------------------------------------------------------
 
@@ -111,8 +118,7 @@ class LogStores:
             for (day,) in lines.select(arrived).distinct().sort(arrived).collect():  # calendar dates
                 events = feedlib.first_copies(lines.where(arrived == day))
                 event_table.insert_new_events(self.spark, events, self.events, day.isoformat())
-        marks = self.spark.createDataFrame([(self.root.rsplit("/", 1)[1], row["mark"]) for row in new], "generation string, mark long")
-        marks.coalesce(1).write.mode("append").parquet(f"{self.base}/taken")
+        self._note_files(self.spark.createDataFrame([(row["mark"],) for row in new], "mark long"), self.root.rsplit("/", 1)[1], taken=True)
 
     def _parsed(self, files: list[str]) -> DataFrame:
         """The feed lines of ``files``, parsed and stored; invalid ones go to the quarantine table."""
