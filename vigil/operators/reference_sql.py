@@ -489,6 +489,62 @@ FROM b
 """
 
 
+ROLLING_RESOURCE_BREADTH_SQL = """
+WITH d AS (SELECT DISTINCT user_id, date, resource_accessed AS r FROM access_logs
+           WHERE date IS NOT NULL AND resource_accessed IS NOT NULL),
+f AS (SELECT user_id, r, min(date) AS first FROM d GROUP BY ALL),
+t AS (SELECT user_id, date, count(*) AS resources_today, count(*) FILTER (WHERE first = date) AS first_time_resources
+      FROM d JOIN f USING (user_id, r) GROUP BY ALL)
+SELECT t.user_id, t.date, resources_today, count(DISTINCT r) AS resources_14d, first_time_resources
+FROM t JOIN d ON d.user_id = t.user_id AND d.date BETWEEN t.date - 13 AND t.date
+GROUP BY ALL
+"""
+
+# Conflict between neighbouring moments at which a session of the user starts or ends, joined where they touch.
+SIMULTANEOUS_LOCATIONS_SQL = """
+WITH s AS (SELECT DISTINCT log_id, user_id, location, timestamp AS a,
+                  timestamp + to_minutes(session_duration_min) AS b
+           FROM access_logs WHERE timestamp IS NOT NULL AND location IS NOT NULL AND session_duration_min > 0),
+m AS (SELECT user_id, a AS t FROM s UNION SELECT user_id, b FROM s),
+c AS (SELECT m.user_id, t, count(DISTINCT location) > 1 AS conflict
+      FROM m LEFT JOIN s ON s.user_id = m.user_id AND a <= t AND t < b GROUP BY ALL),
+n AS (SELECT *, lead(t) OVER w AS until, coalesce(lag(conflict) OVER w, false) AS before
+      FROM c WINDOW w AS (PARTITION BY user_id ORDER BY t)),
+g AS (SELECT *, count(*) FILTER (WHERE NOT before) OVER (PARTITION BY user_id ORDER BY t) AS stretch FROM n WHERE conflict),
+r AS (SELECT user_id, stretch, min(t) AS started_at, max(until) AS ended_at FROM g GROUP BY ALL)
+SELECT r.user_id, started_at, ended_at, count(*) AS sessions, count(DISTINCT location) AS locations
+FROM r JOIN s ON s.user_id = r.user_id AND a < ended_at AND b > started_at
+GROUP BY ALL
+"""
+
+ESCALATION_SURVIVAL_SQL = f"""
+WITH u AS (SELECT CASE WHEN is_insider_threat = 1 THEN 'Insider Threat' ELSE 'Normal User' END AS user_group, *
+           FROM ({ESCALATION_LEAD_TIME_SQL}) JOIN (SELECT user_id, max(date) AS last FROM threat_scores GROUP BY 1) USING (user_id)
+           WHERE first_medium_date IS NOT NULL),
+t AS (SELECT user_group, 'HIGH' AS level, first_high_date AS reached, first_medium_date AS start, last FROM u
+      UNION ALL SELECT user_group, 'CRITICAL', first_critical_date, first_medium_date, last FROM u),
+d AS (SELECT user_group, level, (coalesce(reached, last) - start)::INTEGER AS days, reached IS NOT NULL AS event FROM t),
+r AS (SELECT e.user_group, e.level, e.days,
+             (SELECT count(*) FROM d WHERE d.user_group = e.user_group AND d.level = e.level AND d.days >= e.days) AS at_risk,
+             count(*) AS reached
+      FROM d e WHERE event GROUP BY ALL)
+SELECT *, product(1 - reached / at_risk) OVER (PARTITION BY user_group, level ORDER BY days) AS share_below FROM r
+"""
+
+
+def population_baseline_check_sql() -> str:
+    """False alarms with users' own baselines, and with one window over the previous 14 days of all users."""
+    population = calendar_window_scores_sql().replace("PARTITION BY user_id\n", "\n")
+    keys = ("user_id", "employee_name", "department", "date", "week_number")
+    same = " AND ".join(f"o.{k} IS NOT DISTINCT FROM p.{k}" for k in keys)
+    return with_base(f"""
+SELECT o.department, count(*) AS scored_rows, avg(o.daily_events) AS avg_daily_events,
+       count(*) FILTER (WHERE o.threat_score >= 40) / count(*) AS own_flagged_share,
+       count(*) FILTER (WHERE p.threat_score >= 40) / count(*) AS population_flagged_share
+FROM threat_scores o JOIN ({population}) p ON {same}
+WHERE o.is_insider_threat = 0 GROUP BY o.department""")
+
+
 def calendar_window_scores_sql() -> str:
     """Scores against the previous 14 calendar days (a RANGE frame), dated rows with a non-empty frame."""
     window_rows = ("ORDER BY date ASC NULLS LAST, employee_name ASC NULLS LAST,\n"
@@ -557,4 +613,8 @@ def reference_queries() -> dict[str, str]:
         "access_log_load": f"SELECT * FROM {EVENTS} e",
         "department_weekly_risk": b(DEPARTMENT_WEEKLY_RISK_SQL),
         "user_risk_summary": b(USER_RISK_SUMMARY_SQL),
+        "rolling_resource_breadth": ROLLING_RESOURCE_BREADTH_SQL,
+        "simultaneous_locations": SIMULTANEOUS_LOCATIONS_SQL,
+        "escalation_survival": b(ESCALATION_SURVIVAL_SQL),
+        "population_baseline_check": population_baseline_check_sql(),
     }

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.config import DEFAULT_CONFIG, ScoringConfig
-from vigil.operators import alerts, catalog, findings, investigations, quality, reports, travel
+from vigil.operators import alerts, breadth, catalog, evaluation, findings, investigations, quality, reports, sessions, travel
 from vigil.operators.activity import DAILY_COLUMNS, user_daily_activity as rollup
 from vigil.operators.baseline import rolling_baseline as baseline, user_order
 from vigil.operators.model import label_weight_fit as fit_weights
@@ -187,6 +187,16 @@ def impossible_travel(spark: SparkSession, folder: str) -> DataFrame:
     return travel.impossible_travel(tables.read_access_logs(spark, folder), tables.read_sites(spark, folder))
 
 
+def simultaneous_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """When one user had sessions open at several locations at once: a sign of shared or stolen credentials."""
+    return sessions.simultaneous_locations(tables.read_access_logs(spark, folder))
+
+
+def rolling_resource_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and active day, resources of the last 14 days and those used for the first time."""
+    return breadth.rolling_resource_breadth(tables.read_access_logs(spark, folder))
+
+
 def resource_breadth(spark: SparkSession, folder: str) -> DataFrame:
     return findings.resource_breadth(tables.read_access_logs(spark, folder))
 
@@ -207,6 +217,21 @@ def quarterly_access_review(spark: SparkSession, folder: str) -> DataFrame:
                                                   tables.read_resource_catalog(spark, folder))
 
 
+def escalation_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How much time there is to step in after a user's first MEDIUM day."""
+    return evaluation.escalation_survival(scores(spark, folder))
+
+
+def signal_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """How certain each signal's difference between insider and normal days is."""
+    return evaluation.signal_confidence(scores(spark, folder))
+
+
+def population_baseline_check(spark: SparkSession, folder: str) -> DataFrame:
+    """False alarms per department with each user's own baseline and with one of all users."""
+    return evaluation.population_baseline_check(daily(spark, folder), scores(spark, folder))
+
+
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return findings.threshold_sweep(scores(spark, folder))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import investigations, quality, reports
+from vigil.operators import investigations, quality, reports, resends
 from vigil.operators.scoring import SCORE_COLUMNS, threat_scores
 from vigil.plans import batch, incremental, views
 from vigil.plans.shared_tables import input_version, shared_table
@@ -70,6 +70,11 @@ def feed_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return feedlib.feed_lag_quantiles(parsed_feed(spark, folder))
 
 
+def resent_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed lines that send an event again, and the values they would change: merges keep the first copy."""
+    return resends.resent_events(parsed_feed(spark, folder), tables.read_access_logs(spark, folder))
+
+
 def access_log_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load access_logs into a date-partitioned event table and store its key-rule report beside it."""
     run = new_run_folder(spark, "access_log_load")
