@@ -112,11 +112,17 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def sample_features(docs: DataFrame, most: int) -> list:
-    """(lang, features, counts) of at most about ``most`` documents, as many from each language as it has and may give."""
-    languages = max(1, docs.select("lang").distinct().count())
-    by_chance = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = (docs.select("lang", "doc_id").withColumn("_n", F.row_number().over(by_chance))
-           .where(F.col("_n") <= max(20, most // languages)).select("doc_id").distinct())
+    """(lang, features, counts) of at most about ``most`` documents with a language, as many from each as it has and may give."""
+    counts = dict(docs.groupBy("lang").count().collect())  # a row per language, as the model has a column for each
+    if not counts:
+        return []
+    wanted = max(20, most // len(counts))
+    # Only ids whose hashes are among the lowest are ranked: about twice as many as wanted, however many there are.
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 2 * wanted / n)])
+    place = F.xxhash64("doc_id")
+    low = docs.select("lang", "doc_id").where(place / 2.0**64 + 0.5 <= share[F.col("lang")])
+    by_chance = Window.partitionBy("lang").orderBy(place, "doc_id")
+    ids = low.withColumn("_n", F.row_number().over(by_chance)).where(F.col("_n") <= wanted).select("doc_id").distinct()
     # The sample is small by its parameter. An id that repeats gives one text.
     sample = docs.join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"])
 
