@@ -8,10 +8,12 @@ belongs to one run goes into a fresh folder under the session's shared checkpoin
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import investigations, quality, reports, resends
+from vigil.operators import investigations, quality, release, reports, resends
 from vigil.operators.scoring import SCORE_COLUMNS, threat_scores
 from vigil.plans import batch, incremental, views
 from vigil.plans.shared_tables import input_version, shared_table
@@ -98,6 +100,23 @@ def event_table_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return event_table.read_event_table(spark, stores.events)
 
 
+def shareable_log(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """Write a copy of the access log with pseudonyms, to give to others; the list of who is who goes to a folder apart.
+
+    Without ``key`` one is drawn on first use and kept under the shared folder, so that
+    later releases have the same pseudonyms. The key is read from a table, never written into a plan.
+    """
+    if key is None:
+        keys = shared_table(spark, "pseudonym_key", "1", lambda: spark.createDataFrame([(secrets.token_bytes(32),)], "key binary"))
+    else:
+        keys = spark.createDataFrame([(key,)], "key binary")
+    logs, secret = tables.read_access_logs(spark, folder), keys.select("key").scalar()
+    path = f"{new_run_folder(spark, 'shareable_log')}/events"
+    release.user_pseudonyms(logs, secret).write.parquet(f"{new_run_folder(spark, 'shareable_log_users')}/users")
+    release.shareable_log(logs, secret).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def sql_views(spark: SparkSession, folder: str) -> DataFrame:
     views.register_views(spark, tables.read_access_logs(spark, folder))
     return views.scores_from_view(spark)
