@@ -116,6 +116,12 @@ def plan_of_scores(spark, folder):
     return threat_scores(user_daily_activity(tables.read_access_logs(spark, folder)))
 
 
+def moves_and_aggregates(result):
+    """The shuffles and aggregates of a plan, the last step first."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange" in line or "Aggregate" in line]
+
+
 def test_a_busy_day_is_spread_and_aggregated_before_it_meets(spark):
     events = LogBuilder().add("SVC1", "2025-03-03", 9, n=4000).frame(spark)
     coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
@@ -127,11 +133,17 @@ def test_a_busy_day_is_spread_and_aggregated_before_it_meets(spark):
     assert len(tasks) > 2 and max(r["count"] for r in tasks) < 2000
     rollup = user_daily_activity(events)
     assert rollup.first()["daily_events"] == 4000
-    plan = [line for line in rollup._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line or "Aggregate" in line]
-    by_day, partly, by_event = plan[1], plan[2], plan[4]
+    plan = moves_and_aggregates(rollup)
+    by_day, partly, by_event = plan[1], plan[2], plan[5]
     assert "Exchange hashpartitioning(user_id" in by_day and "ObjectHashAggregate" in partly and "Exchange" in by_event and "log_id" in by_event
 
 
+def test_a_task_does_not_keep_all_events_it_reads_to_find_repeats(spark):
+    events = LogBuilder().add("U1", "2025-03-03", 9, n=5).frame(spark)
+    for result in (distinct_events(events), user_daily_activity(events)):
+        assert "Exchange" in moves_and_aggregates(result)[-1]
+
+
 def test_flagship_plan_has_one_window_and_no_python(spark, folder):
     plan = plan_of_scores(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Window [") + plan.count("Window(") >= 1

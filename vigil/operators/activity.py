@@ -26,17 +26,28 @@ ROLLUP_INPUT_COLUMNS = (
 )
 
 
-def distinct_events(logs: DataFrame) -> DataFrame:
+LOG_ID_SLICES = 8
+
+
+def distinct_events(logs: DataFrame, *together: str) -> DataFrame:
     """One row per log_id.
 
     Copies of an event are identical rows, so removing repeated rows leaves one
-    row per log_id. ``distinct`` plans as a hash aggregate keyed on whole rows
-    (map-side combine, no sort), and its shuffle spreads evenly however skewed
-    users are. Callers should project the columns they need first so the
-    shuffle carries only those. A table written by
-    :func:`vigil.sources.event_table.load_event_table` is already unique.
+    row per log_id. Nearly all events are unique: rows are therefore dealt to tasks
+    before repeats are removed, since looking for repeats in what a task has read
+    would only fill its memory with whole rows. They are dealt by log_id, which spreads
+    evenly however skewed users are. With columns to keep ``together``, rows equal in
+    these come to few tasks, up to ``LOG_ID_SLICES``, so a later step by the same
+    columns has little left to move.
+
+    Callers should project the columns they need first so the shuffle carries only
+    those. A table written by :func:`vigil.sources.event_table.load_event_table` is
+    already unique.
     """
-    return logs.distinct()
+    if not together:
+        return logs.repartition("log_id").distinct()
+    sliced = logs.withColumn("_log_id_slice", F.pmod("log_id", F.lit(LOG_ID_SLICES)))
+    return sliced.repartition(*together, "_log_id_slice").distinct().drop("_log_id_slice")
 
 
 def user_daily_activity(events: DataFrame, sketched: bool = False, dedupe: bool = True) -> DataFrame:
@@ -46,8 +57,8 @@ def user_daily_activity(events: DataFrame, sketched: bool = False, dedupe: bool
     off-hours sum and the label are null when every input is null. The mean hour
     is exact: integer hundredths rounded half away from zero.
 
-    Repeats are removed by whole rows, which spreads a busy account's day over many tasks;
-    what these then aggregate of a day is small when it meets in one task.
+    Repeats are removed where a slice of a user's day lies, which spreads a busy account's day
+    over several tasks; what these then aggregate of a day is small when it meets in one task.
 
     ``dedupe=False`` skips the removal of repeated log_ids for inputs known to be
     unique. ``sketched`` estimates the two distinct counts by sketches, which are exact
@@ -55,7 +66,7 @@ def user_daily_activity(events: DataFrame, sketched: bool = False, dedupe: bool
     """
     e = events.select(*ROLLUP_INPUT_COLUMNS)
     if dedupe:
-        e = distinct_events(e)
+        e = distinct_events(e, "user_id", "date")
     if sketched:
         res, loc = (F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, 14)), F.lit(0))
                     for c in ("resource_accessed", "location"))
