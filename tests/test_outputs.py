@@ -11,6 +11,7 @@ from tests.builders import LogBuilder
 from tests.compare import rows_equal
 from vigil.config import SIGNALS
 from vigil.operators.activity import distinct_events, user_daily_activity
+from vigil.operators.quality import null_profile
 from vigil.operators.scoring import threat_scores
 from vigil.plans import batch, views
 from vigil.sources import export, tables
@@ -144,6 +145,11 @@ def test_a_task_does_not_keep_all_events_it_reads_to_find_repeats(spark):
         assert "Exchange" in moves_and_aggregates(result)[-1]
 
 
+def test_counting_nulls_moves_no_texts(spark):
+    events = LogBuilder().add("U1", "2025-03-03", 9, n=5).frame(spark)
+    assert not any("resource_accessed" in line for line in moves_and_aggregates(null_profile(events.union(events))))
+
+
 def test_flagship_plan_has_one_window_and_no_python(spark, folder):
     plan = plan_of_scores(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Window [") + plan.count("Window(") >= 1

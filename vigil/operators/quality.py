@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.calendar import TIME_FEATURE_COLUMNS, time_feature_columns
@@ -99,12 +101,17 @@ def time_feature_mismatches(events: DataFrame, dedupe: bool = True) -> DataFrame
 
 
 def null_profile(events: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Null count of every access-log column over unique events: one global aggregate, then unpivot."""
-    e = events.select(*ACCESS_LOG_COLUMNS)
+    """Null count of every access-log column over unique events: one global aggregate, then unpivot.
+
+    An event is reduced to its log_id and one number whose bits tell which columns are null,
+    so that removing repeats moves and keeps no texts.
+    """
+    bits = [F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(ACCESS_LOG_COLUMNS)]
+    e = events.select("log_id", reduce(Column.__add__, bits).alias("_nulls"))
     if dedupe:
         e = distinct_events(e)
     agg = e.agg(F.count(F.lit(1)).alias("total_rows"),
-                *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(ACCESS_LOG_COLUMNS)])
+                *[F.count_if(F.col("_nulls").bitwiseAND(F.lit(1 << i)) != 0).alias(f"_n{i}") for i in range(len(ACCESS_LOG_COLUMNS))])
     stack = "stack(%d, %s) as (column_name, null_rows)" % (
         len(ACCESS_LOG_COLUMNS), ", ".join(f"'{c}', _n{i}" for i, c in enumerate(ACCESS_LOG_COLUMNS)))
     return agg.selectExpr(stack, "total_rows")
