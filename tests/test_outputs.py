@@ -14,7 +14,7 @@ from vigil.operators.activity import distinct_events, user_daily_activity
 from vigil.operators.quality import null_profile
 from vigil.operators.scoring import threat_scores
 from vigil.plans import batch, views
-from vigil.sources import export, tables
+from vigil.sources import event_table, export, tables
 from vigil.sources.schema import EXPORT_COLUMNS
 
 
@@ -150,6 +150,15 @@ def test_counting_nulls_moves_no_texts(spark):
     assert not any("resource_accessed" in line for line in moves_and_aggregates(null_profile(events.union(events))))
 
 
+def test_a_first_load_moves_events_once(spark, tmp_path, monkeypatch):
+    plans, write = [], event_table._write
+    monkeypatch.setattr(event_table, "_write", lambda rows, path: plans.append(moves_and_aggregates(rows)) or write(rows, path))
+    events = LogBuilder().add("U1", "2025-03-03", 9, n=5).add("U1", "2025-03-04", 9, n=5).frame(spark)
+    assert event_table.load_event_table(spark, events.union(events), str(tmp_path / "events")).count() == 10
+    moves = [line for line in plans[0] if "Exchange" in line]
+    assert len(moves) == 1 and "hashpartitioning(date" in moves[0]
+
+
 def test_flagship_plan_has_one_window_and_no_python(spark, folder):
     plan = plan_of_scores(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Window [") + plan.count("Window(") >= 1

@@ -41,14 +41,18 @@ def read_event_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _write(rows: DataFrame, path: str) -> list[str]:
-    """Writes ``rows`` into new date partitions and returns their folders, one for each date."""
+    """Writes ``rows``, which lie by date, into new date partitions and returns their folders, one for each date."""
     part = f"part=p{new_attempt_id()}"
-    # rebalanced, so that a date has few files, and several where it is large
-    rows.hint("rebalance", "date").write.partitionBy("date").parquet(f"{path}/data/{part}")
+    rows.write.partitionBy("date").parquet(f"{path}/data/{part}")
     files = rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/data/{part}").inputFiles()
     return sorted({file[file.index(part):].rsplit("/", 1)[0] for file in files})
 
 
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Rebalanced, so that a date has few files, and several where it is large."""
+    return rows.hint("rebalance", "date")
+
+
 def insert_new_events(spark: SparkSession, events: DataFrame, path: str, label: str | None = None) -> bool:
     """Append the events whose log_id is not stored at ``path``; create the table if absent.
 
@@ -56,10 +60,10 @@ def insert_new_events(spark: SparkSession, events: DataFrame, path: str, label:
     with the commit. Returns whether there was anything to store.
     """
     origin = [F.col(c) if c in events.columns else F.lit(None).cast(STORED_SCHEMA[c].dataType).alias(c) for c in ORIGIN_COLUMNS]
-    incoming = distinct_events(events.select(*ACCESS_LOG_COLUMNS, *origin))
+    incoming = distinct_events(events.select(*ACCESS_LOG_COLUMNS, *origin), "date")  # a first load moves events only here
     while True:
         history = commits(spark, path)
-        new = unstored(incoming, read_folders(spark, path, live(history))) if history else incoming
+        new = _by_date(unstored(incoming, read_folders(spark, path, live(history)))) if history else incoming
         folders = _write(new.select(*STORED_SCHEMA.names), path)
         if history and not folders:
             return False
@@ -99,7 +103,7 @@ def compact_event_table(spark: SparkSession, path: str, small_file: int = SMALL_
         folders = small_partitions(spark, path, live(history), small_file) if live(history) else []
         if not folders:
             return 0
-        joined = _write(read_folders(spark, path, folders), path)
+        joined = _write(_by_date(read_folders(spark, path, folders)), path)
         if commit(spark, path, history, joined, folders, COMPACTION):
             return len(joined)
 
