@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.functions.preselection import possible_matches
 from vigil.operators.activity import distinct_events
 from vigil.sources.commits import Commit, commit, commits, live, new_attempt_id
 from vigil.sources.schema import ACCESS_LOG_COLUMNS, ACCESS_LOG_SCHEMA
@@ -117,9 +118,10 @@ def stored_ids_among(stored: DataFrame, events: DataFrame) -> DataFrame:
     """log_ids of ``stored`` rows that ``events`` carry too, whatever their dates.
 
     The stored side is read for its ids alone and cut down to the incoming ones
-    before anything else is joined to it.
+    before anything else is joined to it; most other ids are dropped where they are read.
     """
-    return stored.select("log_id").join(events.select("log_id").distinct(), "log_id", "left_semi")
+    incoming = events.select("log_id")
+    return possible_matches(stored.select("log_id"), incoming, "log_id").join(incoming.distinct(), "log_id", "left_semi")
 
 
 def unstored(feed_events: DataFrame, stored: DataFrame) -> DataFrame:
