@@ -4,7 +4,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import LogBuilder
 from vigil.functions.preselection import possible_matches
+from vigil.operators.activity import DAILY_KEYS
+from vigil.plans.stores import of_keys
 from vigil.sources.event_table import stored_ids_among
 
 
@@ -39,4 +42,12 @@ def test_stored_ids_are_cut_down_before_they_are_moved(spark, as_if_large):
     stored = spark.range(0, 1000).withColumnRenamed("id", "log_id")
     found = stored_ids_among(stored, spark.range(990, 1010).withColumnRenamed("id", "log_id"))
     assert sorted(r[0] for r in found.collect()) == list(range(990, 1000))
+    assert cut_before_moved(found)
+
+
+def test_only_events_of_changed_days_are_moved(spark, as_if_large):
+    events = LogBuilder().add("U1", "2025-03-03", 9, n=3).add("U1", "2025-03-04", 9).add("U2", "2025-03-03", 9, name=None, n=2).frame(spark)
+    changed = events.where("log_id in (1, 5)").select(*DAILY_KEYS).distinct()
+    found = of_keys(events, changed)
+    assert sorted(r["log_id"] for r in found.collect()) == [1, 2, 3, 5, 6]
     assert cut_before_moved(found)
\ No newline at end of file

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.config import DEFAULT_CONFIG, SIGNALS, ScoringConfig
+from vigil.functions.preselection import possible_matches
 from vigil.operators.activity import DAILY_COLUMNS, DAILY_KEYS, user_daily_activity
 from vigil.operators.scoring import SCORE_COLUMNS, scored_with_internals, threat_scores
 from vigil.session import shared_root
@@ -54,6 +55,12 @@ def same(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> Column:
     return match
 
 
+def of_keys(events: DataFrame, keys: DataFrame) -> DataFrame:
+    """The events of some daily ``keys``. Most others are dropped where they lie, before the exact join moves what is left."""
+    events = possible_matches(events, keys, *DAILY_KEYS)
+    return events.join(keys, same(events, keys, DAILY_KEYS), "left_semi")
+
+
 class LogStores:
     """The lasting tables of the log in ``folder``: ``events`` (a path), ``daily`` and ``scores``.
 
@@ -150,7 +157,7 @@ class LogStores:
             events = event_table.read_folders(self.spark, self.events, [f for f in stored if f.rsplit("/", 1)[1] in dates])
             if len(stored) > len(entry.added):  # only keys with new events
                 keys = event_table.read_folders(self.spark, self.events, entry.added).select(*DAILY_KEYS).distinct()
-                events = events.join(keys, same(events, keys, DAILY_KEYS), "left_semi")
+                events = of_keys(events, keys)
             logged = events.where("date is null and feed_id is null")
             rows = (user_daily_activity(events, dedupe=False).withColumn("logged_only", F.lit(False))
                     .union(user_daily_activity(logged, dedupe=False).withColumn("logged_only", F.lit(True))))
