@@ -1,5 +1,6 @@
 """Large tables are cut down where they lie before their rows are moved."""
 
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from vigil.functions.preselection import possible_matches
 from vigil.operators.activity import DAILY_KEYS
 from vigil.plans.stores import of_keys
 from vigil.sources.event_table import stored_ids_among
+from vigil.sources.feed import parse_feed
+from vigil.streaming import scorer
 
 
 @pytest.fixture
@@ -50,4 +53,19 @@ def test_only_events_of_changed_days_are_moved(spark, as_if_large):
     changed = events.where("log_id in (1, 5)").select(*DAILY_KEYS).distinct()
     found = of_keys(events, changed)
     assert sorted(r["log_id"] for r in found.collect()) == [1, 2, 3, 5, 6]
-    assert cut_before_moved(found)
\ No newline at end of file
+    assert cut_before_moved(found)
+
+
+def test_lines_of_one_file_are_parsed_by_several_tasks(spark, as_if_large, tmp_path, monkeypatch):
+    tasks = []
+
+    def parse(lines):
+        tasks.append(lines.select(F.spark_partition_id()).distinct().count())
+        return parse_feed(lines)
+
+    monkeypatch.setattr(scorer.feedlib, "parse_feed", parse)
+    rows = [(i, datetime(2025, 3, 4), "collector-a", "not an event, made up for the test") for i in range(40)]
+    batch = spark.createDataFrame(rows, scorer.FEED_SCHEMA).coalesce(1)
+    scorer.FeedScorer(LogBuilder().add("U1", "2025-03-03", 9).frame(spark), str(tmp_path)).process(batch, 0)
+    assert tasks[0] > 2
+    assert scorer.FeedScorer.table(spark, str(tmp_path), "quarantine").count() == 40

@@ -97,8 +97,9 @@ class FeedScorer:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # one micro-batch is bounded by the trigger; keep its parse for the several writes below
-        parsed = feedlib.parse_feed(batch).persist()
+        # one micro-batch is bounded by the trigger; keep its parse for the several writes below.
+        # A file may come as one piece, so its lines are dealt to all tasks before they are parsed.
+        parsed = feedlib.parse_feed(batch.repartition("feed_id")).persist()
         _write(parsed.where(F.col("reason").isNotNull())
                .select("feed_id", "received_at", "collector", "line", "reason"), f"{self.state}/quarantine", batch_id)
         valid = parsed.where(F.col("reason").isNull()).drop("reason", "line")
@@ -133,9 +134,12 @@ class FeedScorer:
         tail = _latest_before(spark, f"{self.state}/tail", batch_id)
         if tail is None:
             tail = spark.createDataFrame([], user_daily_activity(self.history).schema)
-        scores, _, new_tail = score_new_days(user_daily_activity(events), tail.select(*DAILY_COLUMNS), self.config)
+        # the first batch rolls up the whole history; do so once for both writes
+        new_daily = user_daily_activity(events).persist()
+        scores, _, new_tail = score_new_days(new_daily, tail.select(*DAILY_COLUMNS), self.config)
         _write(scores, f"{self.state}/scores", batch_id)
         _write(new_tail.select(*DAILY_COLUMNS), f"{self.state}/tail", batch_id)
+        new_daily.unpersist()
         recent = _before(spark, f"{self.state}/scores", batch_id + 1).where(
             F.col("date") >= F.date_sub(F.coalesce(old_end, F.lit("0001-01-01").cast("date")), self.alert_days))
         alerts = rolling_alerts(recent, self.alert_days, self.alert_threshold).where(in_new)
