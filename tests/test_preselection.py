@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import LogBuilder
 from vigil.functions.preselection import possible_matches
 from vigil.operators.activity import DAILY_KEYS
+from vigil.operators.release import shareable_log
 from vigil.plans.stores import of_keys
 from vigil.sources.event_table import stored_ids_among
 from vigil.sources.feed import parse_feed
@@ -56,6 +57,14 @@ def test_only_events_of_changed_days_are_moved(spark, as_if_large):
     assert cut_before_moved(found)
 
 
+def test_events_that_come_once_stay_in_their_task(spark, as_if_large):
+    events = LogBuilder().add("U1", "2025-03-03", 9, n=400).frame(spark)
+    copied = events.union(events.where("log_id <= 3")).coalesce(1)
+    shared = shareable_log(copied, F.lit(b"made up for the test"))
+    assert sorted(r["log_id"] for r in shared.collect()) == list(range(1, 401))
+    assert max(r["count"] for r in shared.groupBy(F.spark_partition_id()).count().collect()) == 397
+
+
 def test_lines_of_one_file_are_parsed_by_several_tasks(spark, as_if_large, tmp_path, monkeypatch):
     tasks = []
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.exact import half_up, hundredths_to_decimal
+from vigil.functions.preselection import with_possible_match
 
 DAILY_KEYS = ("user_id", "employee_name", "department", "date", "week_number")
 
@@ -50,6 +51,16 @@ def distinct_events(logs: DataFrame, *together: str) -> DataFrame:
     return sliced.repartition(*together, "_log_id_slice").distinct().drop("_log_id_slice")
 
 
+def distinct_whole_events(logs: DataFrame) -> DataFrame:
+    """One row per log_id, like :func:`distinct_events`, for rows with all their columns.
+
+    Ids are counted first, apart from the rest, and only rows whose id may come twice are moved.
+    """
+    counts = logs.select("log_id").repartition("log_id").groupBy("log_id").count()
+    marked = with_possible_match(logs, counts.where("count > 1"), "log_id", name="_repeated")
+    return marked.where("not _repeated").union(distinct_events(marked.where("_repeated"))).drop("_repeated")
+
+
 def user_daily_activity(events: DataFrame, sketched: bool = False, dedupe: bool = True) -> DataFrame:
     """Roll unique events up to one row per (user_id, employee_name, department, date, week_number).
 

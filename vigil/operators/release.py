@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.operators.activity import distinct_events
+from vigil.operators.activity import distinct_whole_events
 from vigil.sources.schema import ACCESS_LOG_COLUMNS
 
 HIDDEN_COLUMNS = ("user_id", "employee_name", "resource_accessed")
@@ -27,7 +27,7 @@ def shareable_log(logs: DataFrame, key: Column) -> DataFrame:
     Only a user with two names on one date may score differently, as names order such rows.
     """
     hidden = {c: pseudonym(c, key) for c in HIDDEN_COLUMNS}
-    return distinct_events(logs.select(*ACCESS_LOG_COLUMNS)).withColumns(hidden)
+    return distinct_whole_events(logs.select(*ACCESS_LOG_COLUMNS)).withColumns(hidden)
 
 
 def user_pseudonyms(logs: DataFrame, key: Column) -> DataFrame:
