@@ -9,6 +9,7 @@ from tests.builders import LogBuilder
 from vigil.functions.preselection import possible_matches
 from vigil.operators.activity import DAILY_KEYS
 from vigil.operators.release import shareable_log
+from vigil.operators.resends import resent_events
 from vigil.plans.stores import of_keys
 from vigil.sources.event_table import stored_ids_among
 from vigil.sources.feed import parse_feed
@@ -65,6 +66,15 @@ def test_events_that_come_once_stay_in_their_task(spark, as_if_large):
     assert max(r["count"] for r in shared.groupBy(F.spark_partition_id()).count().collect()) == 397
 
 
+def test_only_events_that_were_sent_again_are_moved(spark, as_if_large):
+    logs = LogBuilder().add("U1", "2025-03-03", 9, n=50).frame(spark)
+    line = "7,U1,Test Person,Sales,Analyst,2025-03-03 09:00:00,2025-03-03,9,Monday,10,/shared/doc.txt,EDIT,HQ,10,0,0,0"  # made up
+    feed = spark.createDataFrame([(1, datetime(2025, 3, 4), "collector-a", line)], scorer.FEED_SCHEMA)
+    found = resent_events(feed, logs)
+    assert [(r["log_id"], r["already_stored"], r["changed_columns"]) for r in found.collect()] == [(7, True, "action_type")]
+    assert cut_before_moved(found)
+
+
 def test_lines_of_one_file_are_parsed_by_several_tasks(spark, as_if_large, tmp_path, monkeypatch):
     tasks = []
 

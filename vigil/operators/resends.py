@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.preselection import possible_matches
 from vigil.operators.activity import distinct_events
+from vigil.sources.event_table import stored_ids_among
 from vigil.sources.feed import first_copies, valid_lines
 from vigil.sources.schema import ACCESS_LOG_COLUMNS, ACCESS_LOG_FIELDS
 
@@ -25,11 +27,12 @@ def resent_events(feed: DataFrame, logs: DataFrame) -> DataFrame:
 
     The kept event is the stored one or else that of the first valid line, as merges keep it.
     The log is first reduced to events that the feed mentions, so that only those are
-    compared; the ids of a feed that is small beside the log are broadcast by their measured size.
+    compared. These are found by their ids alone, before whole events are moved.
     """
     lines = valid_lines(feed)
     first = first_copies(lines).select("log_id", F.col("feed_id").alias("_first"), F.struct(*_VALUES).alias("_sent"))
-    mentioned = logs.select(*ACCESS_LOG_COLUMNS).join(lines.select("log_id").distinct(), "log_id", "left_semi")
+    sent = stored_ids_among(logs, lines)
+    mentioned = possible_matches(logs.select(*ACCESS_LOG_COLUMNS), sent, "log_id").join(sent, "log_id", "left_semi")
     stored = distinct_events(mentioned).select("log_id", F.struct(*_VALUES).alias("_stored"))
     kept = first.join(stored, "log_id", "left").select("log_id", "_first", F.col("_stored").isNotNull().alias("already_stored"),
                                                        F.coalesce("_stored", "_sent").alias("_kept"))
