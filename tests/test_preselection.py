@@ -88,3 +88,22 @@ def test_lines_of_one_file_are_parsed_by_several_tasks(spark, as_if_large, tmp_p
     scorer.FeedScorer(LogBuilder().add("U1", "2025-03-03", 9).frame(spark), str(tmp_path)).process(batch, 0)
     assert tasks[0] > 2
     assert scorer.FeedScorer.table(spark, str(tmp_path), "quarantine").count() == 40
+
+
+def test_a_stream_looks_up_the_ids_of_its_lines_in_one_join(spark, as_if_large, tmp_path, monkeypatch):
+    seen, classify = [], scorer.classify
+
+    def classified(valid, *others):
+        lines = classify(valid, *others)
+        seen.append(lines._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin"))
+        return lines
+
+    monkeypatch.setattr(scorer, "classify", classified)
+    line = "900,U1,Test Person,Sales,Analyst,2025-03-04 09:00:00,2025-03-04,9,Tuesday,10,/shared/doc.txt,VIEW,HQ,10,0,0,0"  # made up
+    feed = spark.createDataFrame([(1, datetime(2025, 3, 4, 10), "collector-a", line), (2, datetime(2025, 3, 4, 11), "collector-b", line)], scorer.FEED_SCHEMA)
+    feed.coalesce(1).write.parquet(str(tmp_path / "landing"))
+    history = LogBuilder().add("U1", "2025-03-03", 9).frame(spark)
+    state = str(tmp_path / "state")
+    scorer.start_feed_stream(spark, str(tmp_path / "landing"), scorer.FeedScorer(history, state), str(tmp_path / "checkpoint")).awaitTermination()
+    assert seen == [1]
+    assert [(r["feed_id"], r["reason"]) for r in scorer.FeedScorer.table(spark, state, "left_out").collect()] == [(2, "repeat")]

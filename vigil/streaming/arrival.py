@@ -19,7 +19,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.sources.event_table import stored_ids_among
+from vigil.functions.preselection import possible_matches
 
 ACCEPTED, STORED, REPEAT, LATE = "accepted", "stored", "repeat", "late"
 
@@ -59,19 +59,20 @@ def classify(valid: DataFrame, prev_max, stored_ids: DataFrame, accepted_ids: Da
     date_close = points.select("_key", "_query", F.min("_close_pos").over(w).alias("_closed_at")) \
         .where(F.col("_query")).select(F.col("_key").alias("date"), "_closed_at")
     prev_closed = closed_through(prev_max, delay)
-    lines = cand.join(date_close, "date", "left").withColumn(
+    lines = cand.join(F.broadcast(date_close), "date", "left").withColumn(
         "_late",
         F.coalesce(F.col("date") <= prev_closed, F.lit(False))
         | F.coalesce(F.col("_closed_at") < F.col("_pos"), F.lit(False)))
-    hit_stored = stored_ids_among(stored_ids, cand).distinct().withColumn("_stored", F.lit(True))
-    hit_before = stored_ids_among(accepted_ids, cand).distinct().withColumn("_before", F.lit(True))
-    lines = lines.join(hit_stored, "log_id", "left").join(hit_before, "log_id", "left")
-    open_lines = lines.where(F.col("_stored").isNull() & F.col("_before").isNull())
-    first_ok = open_lines.where(~F.col("_late")).groupBy("log_id").agg(F.min("_pos").alias("_first_ok"))
-    lines = lines.join(first_ok, "log_id", "left")
-    status = (F.when(F.col("_stored").isNotNull(), F.lit(STORED))
-              .when(F.col("_before").isNotNull(), F.lit(REPEAT))
+    # ids of either kind are looked up together, and only the few that lines may carry are moved
+    known = stored_ids.select("log_id", F.lit(True).alias("_stored")).unionByName(
+        accepted_ids.select("log_id", F.lit(False).alias("_stored")))
+    known = possible_matches(known, cand, "log_id").groupBy("log_id").agg(F.max("_stored").alias("_stored"))
+    lines = lines.join(known, "log_id", "left")
+    first_ok = F.min(F.when(F.col("_stored").isNull() & ~F.col("_late"), F.col("_pos"))).over(Window.partitionBy("log_id"))
+    lines = lines.withColumn("_first_ok", first_ok)
+    status = (F.when(F.col("_stored"), F.lit(STORED))
+              .when(~F.col("_stored"), F.lit(REPEAT))
               .when(F.col("_pos") == F.col("_first_ok"), F.lit(ACCEPTED))
               .when(F.col("_pos") > F.col("_first_ok"), F.lit(REPEAT))
               .otherwise(F.lit(LATE)))
-    return lines.withColumn("status", status).drop("_pos", "_closed_at", "_late", "_stored", "_before", "_first_ok")
+    return lines.withColumn("status", status).drop("_pos", "_closed_at", "_late", "_stored", "_first_ok")

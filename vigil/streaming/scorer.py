@@ -119,10 +119,14 @@ class FeedScorer:
         _write(spark.createDataFrame([(new_max,)], "max_event_time timestamp_ntz"), f"{self.state}/progress", batch_id)
         classified.unpersist()
         parsed.unpersist()
-        if new_max is None:
-            return
+        if new_max is None or (prev_max is not None and self._closed_on(new_max) == self._closed_on(prev_max)):
+            return  # no further date is closed
         self._score_closed(spark, batch_id, prev_lit, wall_clock(new_max))
 
+    def _closed_on(self, newest: datetime) -> date:
+        """The last date closed by an event time, as :func:`closed_through` has it."""
+        return (newest - self.delay - timedelta(days=1)).date()
+
     def _score_closed(self, spark: SparkSession, batch_id: int, prev_lit, new_lit) -> None:
         old_end = closed_through(prev_lit, self.delay)
         new_end = closed_through(new_lit, self.delay)
