@@ -10,7 +10,8 @@ from vigil.functions.preselection import possible_matches
 from vigil.operators.activity import DAILY_KEYS
 from vigil.operators.release import shareable_log
 from vigil.operators.resends import resent_events
-from vigil.plans.stores import of_keys
+from vigil.plans.stores import LogStores, of_keys
+from vigil.sources import event_table
 from vigil.sources.event_table import stored_ids_among
 from vigil.sources.feed import parse_feed
 from vigil.streaming import scorer
@@ -107,3 +108,16 @@ def test_a_stream_looks_up_the_ids_of_its_lines_in_one_join(spark, as_if_large,
     scorer.start_feed_stream(spark, str(tmp_path / "landing"), scorer.FeedScorer(history, state), str(tmp_path / "checkpoint")).awaitTermination()
     assert seen == [1]
     assert [(r["feed_id"], r["reason"]) for r in scorer.FeedScorer.table(spark, state, "left_out").collect()] == [(2, "repeat")]
+
+
+def test_merged_feed_events_are_not_moved_to_find_repeats_again(spark, as_if_large, tmp_path, monkeypatch):
+    plans, write = [], event_table._write
+    monkeypatch.setattr(event_table, "_write", lambda rows, path: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or write(rows, path))
+    LogBuilder().add("U1", "2025-03-03", 9, n=5).frame(spark).write.parquet(str(tmp_path / "access_logs.parquet"))
+    line = "900,U1,Test Person,Sales,Analyst,2025-03-04 09:00:00,2025-03-04,9,Tuesday,10,/shared/doc.txt,VIEW,HQ,10,0,0,0"  # made up
+    feed = spark.createDataFrame([(i, datetime(2025, 3, 4, 10 + i), "collector-a", line) for i in range(2)], scorer.FEED_SCHEMA)
+    feed.write.parquet(str(tmp_path / "log_feed.parquet"))
+    stores = LogStores(spark, str(tmp_path))
+    stores.take_files()
+    assert sorted(r["log_id"] for r in stores.all_events().collect()) == [1, 2, 3, 4, 5, 900]
+    assert ["_log_id_slice" in plan for plan in plans] == [True, False]

@@ -124,7 +124,7 @@ class LogStores:
             arrived = F.to_date("received_at")
             for (day,) in lines.select(arrived).distinct().sort(arrived).collect():  # calendar dates
                 events = feedlib.first_copies(lines.where(arrived == day))
-                event_table.insert_new_events(self.spark, events, self.events, day.isoformat())
+                event_table.insert_new_events(self.spark, events, self.events, day.isoformat(), unique=True)
         self._note_files(self.spark.createDataFrame([(row["mark"],) for row in new], "mark long"), self.root.rsplit("/", 1)[1], taken=True)
 
     def _parsed(self, files: list[str]) -> DataFrame:

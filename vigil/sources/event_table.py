@@ -54,17 +54,21 @@ def _by_date(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "date")
 
 
-def insert_new_events(spark: SparkSession, events: DataFrame, path: str, label: str | None = None) -> bool:
+def insert_new_events(spark: SparkSession, events: DataFrame, path: str, label: str | None = None, unique: bool = False) -> bool:
     """Append the events whose log_id is not stored at ``path``; create the table if absent.
 
-    Rows repeating a log_id collapse to one. Stored rows are never changed. ``label`` is kept
-    with the commit. Returns whether there was anything to store.
+    Rows repeating a log_id collapse to one; ``unique`` tells that there are none, so events need not
+    be moved to find them. Stored rows are never changed. ``label`` is kept with the commit. Returns
+    whether there was anything to store.
     """
     origin = [F.col(c) if c in events.columns else F.lit(None).cast(STORED_SCHEMA[c].dataType).alias(c) for c in ORIGIN_COLUMNS]
-    incoming = distinct_events(events.select(*ACCESS_LOG_COLUMNS, *origin), "date")  # a first load moves events only here
+    incoming = events.select(*ACCESS_LOG_COLUMNS, *origin)
+    if not unique:
+        incoming = distinct_events(incoming, "date")  # a first load moves events only here
     while True:
         history = commits(spark, path)
-        new = _by_date(unstored(incoming, read_folders(spark, path, live(history)))) if history else incoming
+        new = unstored(incoming, read_folders(spark, path, live(history))) if history else incoming
+        new = _by_date(new) if history or unique else new
         folders = _write(new.select(*STORED_SCHEMA.names), path)
         if history and not folders:
             return False
