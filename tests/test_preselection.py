@@ -121,3 +121,23 @@ def test_merged_feed_events_are_not_moved_to_find_repeats_again(spark, as_if_lar
     stores.take_files()
     assert sorted(r["log_id"] for r in stores.all_events().collect()) == [1, 2, 3, 4, 5, 900]
     assert ["_log_id_slice" in plan for plan in plans] == [True, False]
+
+
+def test_few_lines_do_not_start_a_task_for_each_part_of_a_large_table(spark, tmp_path, monkeypatch):
+    parts, write, score = {}, scorer._write, scorer.score_new_days
+
+    def written(rows, path, batch_id):
+        parts[path.rsplit("/", 1)[1]] = rows.rdd.getNumPartitions()
+        write(rows, path, batch_id)
+
+    def scored(daily, *others):
+        parts["daily"] = daily.rdd.getNumPartitions()
+        return score(daily, *others)
+
+    monkeypatch.setattr(scorer, "_write", written)
+    monkeypatch.setattr(scorer, "score_new_days", scored)
+    line = "900,U1,Test Person,Sales,Analyst,2025-03-05 09:00:00,2025-03-05,9,Wednesday,10,/shared/doc.txt,VIEW,HQ,10,0,0,0"  # made up
+    batch = spark.createDataFrame([(i, datetime(2025, 3, 5, 10 + i), "collector-a", line) for i in range(3)], scorer.FEED_SCHEMA)
+    scorer.FeedScorer(LogBuilder().add("U1", "2025-03-03", 9).frame(spark), str(tmp_path)).process(batch, 0)
+    assert [parts[name] for name in ("quarantine",)] == [1]
+    assert scorer.FeedScorer.table(spark, str(tmp_path), "accepted").count() == 1

@@ -36,6 +36,7 @@ from vigil.operators.scoring import SCORE_COLUMNS
 from vigil.plans.incremental import score_new_days
 from vigil.sources import feed as feedlib
 from vigil.sources.attempts import read_keyed, write_keyed
+from vigil.sources.commits import new_attempt_id
 from vigil.sources.schema import ACCESS_LOG_COLUMNS
 from vigil.streaming.arrival import ACCEPTED, classify, closed_through
 
@@ -95,11 +96,20 @@ class FeedScorer:
             return None
         return progress.agg(F.max("max_event_time")).first()[0]
 
+    def _worked_out(self, rows: DataFrame, name: str) -> DataFrame:
+        """The ``rows`` from a table of their own, for several uses.
+
+        Rows kept by ``persist`` stay in as many parts as Spark makes of a large table, however few they
+        are, and every use starts a task for each part. A table is written in as many parts as its size needs.
+        """
+        path = f"{self.state}/steps/{name}-{new_attempt_id()}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # one micro-batch is bounded by the trigger; keep its parse for the several writes below.
-        # A file may come as one piece, so its lines are dealt to all tasks before they are parsed.
-        parsed = feedlib.parse_feed(batch.repartition("feed_id")).persist()
+        # a file may come as one piece, so its lines are dealt to all tasks before they are parsed
+        parsed = self._worked_out(feedlib.parse_feed(batch.repartition("feed_id")), "parsed")
         _write(parsed.where(F.col("reason").isNotNull())
                .select("feed_id", "received_at", "collector", "line", "reason"), f"{self.state}/quarantine", batch_id)
         valid = parsed.where(F.col("reason").isNull()).drop("reason", "line")
@@ -118,7 +128,6 @@ class FeedScorer:
         new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
         _write(spark.createDataFrame([(new_max,)], "max_event_time timestamp_ntz"), f"{self.state}/progress", batch_id)
         classified.unpersist()
-        parsed.unpersist()
         if new_max is None or (prev_max is not None and self._closed_on(new_max) == self._closed_on(prev_max)):
             return  # no further date is closed
         self._score_closed(spark, batch_id, prev_lit, wall_clock(new_max))
