@@ -118,7 +118,7 @@ class FeedScorer:
         accepted_before = _before(spark, f"{self.state}/accepted", batch_id)
         if accepted_before is None:
             accepted_before = spark.createDataFrame([], "log_id bigint")
-        classified = classify(valid, prev_lit, self.history, accepted_before, self.delay).persist()
+        classified = self._worked_out(classify(valid, prev_lit, self.history, accepted_before, self.delay), "classified")
         _write(classified.where(F.col("status") != ACCEPTED)
                .select("feed_id", "log_id", "user_id", "date", "received_at", F.col("status").alias("reason")),
                f"{self.state}/left_out", batch_id)
@@ -127,7 +127,6 @@ class FeedScorer:
         batch_max = valid.agg(F.max("timestamp")).first()[0]
         new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
         _write(spark.createDataFrame([(new_max,)], "max_event_time timestamp_ntz"), f"{self.state}/progress", batch_id)
-        classified.unpersist()
         if new_max is None or (prev_max is not None and self._closed_on(new_max) == self._closed_on(prev_max)):
             return  # no further date is closed
         self._score_closed(spark, batch_id, prev_lit, wall_clock(new_max))
