@@ -139,5 +139,5 @@ def test_few_lines_do_not_start_a_task_for_each_part_of_a_large_table(spark, tmp
     line = "900,U1,Test Person,Sales,Analyst,2025-03-05 09:00:00,2025-03-05,9,Wednesday,10,/shared/doc.txt,VIEW,HQ,10,0,0,0"  # made up
     batch = spark.createDataFrame([(i, datetime(2025, 3, 5, 10 + i), "collector-a", line) for i in range(3)], scorer.FEED_SCHEMA)
     scorer.FeedScorer(LogBuilder().add("U1", "2025-03-03", 9).frame(spark), str(tmp_path)).process(batch, 0)
-    assert [parts[name] for name in ("quarantine", "left_out", "accepted")] == [1, 1, 1]
+    assert [parts[name] for name in ("quarantine", "left_out", "accepted", "daily")] == [1, 1, 1, 1]
     assert scorer.FeedScorer.table(spark, str(tmp_path), "accepted").count() == 1

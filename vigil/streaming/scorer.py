@@ -147,11 +147,10 @@ class FeedScorer:
         if tail is None:
             tail = spark.createDataFrame([], user_daily_activity(self.history).schema)
         # the first batch rolls up the whole history; do so once for both writes
-        new_daily = user_daily_activity(events).persist()
+        new_daily = self._worked_out(user_daily_activity(events), "daily")
         scores, _, new_tail = score_new_days(new_daily, tail.select(*DAILY_COLUMNS), self.config)
         _write(scores, f"{self.state}/scores", batch_id)
         _write(new_tail.select(*DAILY_COLUMNS), f"{self.state}/tail", batch_id)
-        new_daily.unpersist()
         recent = _before(spark, f"{self.state}/scores", batch_id + 1).where(
             F.col("date") >= F.date_sub(F.coalesce(old_end, F.lit("0001-01-01").cast("date")), self.alert_days))
         alerts = rolling_alerts(recent, self.alert_days, self.alert_threshold).where(in_new)
